@@ -62,13 +62,3 @@ def row_numbers(
     return numbered.withColumn(name, F.col("__offset") + F.col(_MID) - F.col("__first") + 1).drop(
         "__offset", "__first", _PID, _MID
     )
-
-
-def group_sizes(df: DataFrame, partition_by: Sequence[str] = (), name: str = "group_rows") -> DataFrame:
-    """Add the row count of each row's ``partition_by`` group (one aggregate and a join)."""
-    parts = list(partition_by)
-    if not parts:
-        total = df.agg(F.count(F.lit(1)).alias(name))
-        return df.crossJoin(F.broadcast(total))
-    sizes = df.groupBy(*parts).agg(F.count(F.lit(1)).alias(name))
-    return df.join(sizes, on=parts, how="inner")

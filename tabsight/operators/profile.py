@@ -186,10 +186,10 @@ def iqr_outliers(df: DataFrame, columns: Sequence[str] | None = None, factor: fl
     values = _long_values(df, columns)
     quart = exact_quantiles(values, ["column"], [0.25, 0.75]).select(
         "column", "n", F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("q3"))
-    return _count_outside(values, quart, factor, ["column"])
+    return count_outside_fences(values, quart, factor, ["column"])
 
 
-def _count_outside(values: DataFrame, quart: DataFrame, factor: float, groups: list[str]) -> DataFrame:
+def count_outside_fences(values: DataFrame, quart: DataFrame, factor: float, groups: list[str]) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     fences = quart.select(
         *groups, "n", "q1", "q3",
