@@ -69,12 +69,12 @@ def column_roles(df: DataFrame, overrides: Mapping[str, str] | None = None) -> D
         "column", F.col("ordinal").cast("int").alias("ordinal"), "n", "u", "role")
 
 
-def target_scores(roles: DataFrame) -> DataFrame:
+def target_scores(roles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Score every column as a prediction target; mark the winner and its confidence.
 
-    ``roles`` is an :func:`assign_roles` table.  Scores are kept in integer
-    hundredths so that ties are exact; the top score wins, ties to the lowest
-    ordinal.
+    ``roles`` is an :func:`assign_roles` table, optionally holding several tables
+    told apart by the ``by`` columns.  Scores are kept in integer hundredths so
+    that ties are exact; the top score wins, ties to the lowest ordinal.
     """
     key = F.regexp_replace(F.lower(F.col("column")), r"[_\- ]", "")
     role = F.col("role")
@@ -87,10 +87,12 @@ def target_scores(roles: DataFrame) -> DataFrame:
         + F.when((role == "numeric") & (F.col("n_unique") >= 2), 10).otherwise(0)
     )
     scored = roles.withColumn("hundredths", F.when(~excluded, hundredths))
-    w = Window.orderBy(F.desc_nulls_last("hundredths"), F.asc("ordinal"))  # one row per column
+    # One row per column of each table: the window never sees data rows.
+    w = Window.partitionBy(*by).orderBy(F.desc_nulls_last("hundredths"), F.asc("ordinal"))
     ranked = scored.withColumn("__pos", F.row_number().over(w))
     is_target = (F.col("__pos") == 1) & F.col("hundredths").isNotNull()
     return ranked.select(
+        *by,
         "column",
         F.col("ordinal").cast("int").alias("ordinal"),
         "role",
@@ -113,35 +115,33 @@ def problem_type_of(role: Column, n_distinct: Column, any_datetime: Column) -> C
     )
 
 
-def suggest_task(roles: DataFrame) -> DataFrame:
-    """One row: ``target, problem_type, confidence`` for a table's role table.
+def suggest_task(roles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """``by..., target, problem_type, confidence`` per table of a role table.
 
     Without a scored column, the first numeric column (regression) or else the
     first boolean column (classification) is taken with confidence 0.3; failing
     both, the task is unknown.
     """
-    scored = target_scores(roles)
-    flags = roles.agg(F.bool_or(F.col("role") == "datetime").alias("any_dt"))
-    winner = scored.where("is_target").select(
-        F.col("column").alias("target"), "role", F.col("n_unique").alias("nd"), "confidence")
-    fallback = (
-        roles.where(F.col("role").isin("numeric", "boolean"))
-        .withColumn("__pref", F.when(F.col("role") == "numeric", 0).otherwise(1))
-        .orderBy("__pref", "ordinal").limit(1)
-        .select(F.col("column").alias("fb_target"), F.col("role").alias("fb_role"))
-    )
-    # Three tables of at most one row each, joined on a constant key.
-    one = F.lit(1).alias("__k")
-    joined = (
-        flags.select(one, "any_dt")
-        .join(winner.select(one, "*"), "__k", "left")
-        .join(fallback.select(one, "*"), "__k", "left")
+    by = list(by)
+    keys = by or ["__k"]
+    if not by:
+        roles = roles.withColumn("__k", F.lit(1))
+    scored = target_scores(roles, keys)
+    tables = roles.groupBy(*keys).agg(
+        F.bool_or(F.col("role") == "datetime").alias("any_dt"),
+        F.min_by(F.col("column"), F.when(F.col("role").isin("numeric", "boolean"), F.struct(
+            F.when(F.col("role") == "numeric", 0).otherwise(1).alias("pref"), F.col("ordinal")))).alias("fb_target"),
+        F.min(F.when(F.col("role").isin("numeric", "boolean"), F.struct(
+            F.when(F.col("role") == "numeric", 0).otherwise(1).alias("pref"), F.col("ordinal"))))["pref"].alias("fb_pref"),
     )
+    winner = scored.where("is_target").select(
+        *keys, F.col("column").alias("target"), "role", F.col("n_unique").alias("nd"), "confidence")
+    joined = tables.join(winner, keys, "left")
     target = F.coalesce(F.col("target"), F.col("fb_target"))
     ptype = (
         F.when(F.col("target").isNotNull(), problem_type_of(F.col("role"), F.col("nd"), F.col("any_dt")))
-        .when(F.col("fb_role") == "numeric", "regression")
-        .when(F.col("fb_role") == "boolean", "classification")
+        .when(F.col("fb_pref") == 0, "regression")
+        .when(F.col("fb_pref") == 1, "classification")
         .otherwise("unknown")
     )
     conf = (
@@ -149,7 +149,7 @@ def suggest_task(roles: DataFrame) -> DataFrame:
         .when(F.col("fb_target").isNotNull(), F.lit(0.3))
         .otherwise(F.lit(0.0))
     )
-    return joined.select(target.alias("target"), ptype.alias("problem_type"), F.round(conf, 2).alias("confidence"))
+    return joined.select(*by, target.alias("target"), ptype.alias("problem_type"), F.round(conf, 2).alias("confidence"))
 
 
 def revenue_candidates(names: Sequence[str]) -> list[str]:

@@ -412,8 +412,8 @@ def model_leaderboard(spark: SparkSession, tables_dir: str, trees: int = 100, ro
     if best is not None:
         cand = next(c for c in cands if c.name == best["candidate"])
         fitted = fit_candidate(cand, folded, CHURN_SPEC)
-        fitted.prep.write().overwrite().save(f"{out_dir}/best_preparation")
-        fitted.model.write().overwrite().save(f"{out_dir}/best_model")
+        fitted.prep.write().save(f"{out_dir}/best_preparation")
+        fitted.model.write().save(f"{out_dir}/best_model")
     board.write.mode("errorifexists").parquet(f"{out_dir}/leaderboard")
     return spark.read.parquet(f"{out_dir}/leaderboard").select(
         "candidate", "candidate_order", "mean_score", "std_score", "status", "rank", "grade").orderBy("rank")
