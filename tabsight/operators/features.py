@@ -30,7 +30,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from tabsight.functions.coerce import as_double, col_of, yes_no
+from tabsight.functions.coerce import as_double, col_of, null_nan, yes_no
 from tabsight.operators.quantiles import exact_quantiles
 
 FEATURES = "features"
@@ -206,11 +206,11 @@ class PreparedModel(Model, _PrepParams, DefaultParamsReadable, DefaultParamsWrit
         """Filled and z-scored value of a scaled-block column (optionally from a changed raw value)."""
         st = self.state
         spec = self.spec
-        value = raw if raw is not None else raw_scaled_value(c, spec)
+        value = null_nan(raw) if raw is not None else raw_scaled_value(c, spec)
         med, mean, std = st["median"].get(c), st["mean"].get(c), st["std"].get(c)
         filled = F.coalesce(value, F.lit(med).cast("double"))
         if std is None or std == 0 or mean is None:
-            return F.when(filled.isNotNull() | filled.isNull(), F.lit(0.0))
+            return F.lit(0.0)
         return (filled - F.lit(mean)) / F.lit(std)
 
     def code_expr(self, c: str) -> Column:

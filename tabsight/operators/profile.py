@@ -254,8 +254,10 @@ def histogram(df: DataFrame, column: str, bins: int = 40) -> DataFrame:
 def kde_curve(df: DataFrame, column: str, points: int = 200, bins: int = 40) -> DataFrame:
     """Gaussian density (Scott's bandwidth) at evenly spaced points, scaled to histogram counts.
 
-    Every grid point is one aggregate of the same scan, so the curve costs one pass
-    and no row is ever paired with another.
+    Values are first reduced to (distinct value, count) with map-side partial
+    aggregation; every grid point is then one weighted aggregate of that table,
+    so the curve costs a pass over the data plus points x distinct values of
+    arithmetic, and no row is ever paired with another.
     """
     x = as_double(column)
     st = df.agg(F.count(x).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi"), F.stddev_samp(x).alias("sd")).first()
@@ -266,8 +268,10 @@ def kde_curve(df: DataFrame, column: str, points: int = 200, bins: int = 40) ->
         return spark.createDataFrame([], schema)
     h = sd * n ** (-1 / 5)
     grid = [lo + (hi - lo) * i / (points - 1) for i in range(points)]
-    sums = [F.sum(F.exp(-F.pow((F.lit(g) - x) / F.lit(h), 2) / 2)).alias(f"s{i}") for i, g in enumerate(grid)]
-    row = df.where(x.isNotNull()).agg(*sums)
+    distinct = df.where(x.isNotNull()).groupBy(x.alias("v")).agg(F.count(F.lit(1)).cast("double").alias("w"))
+    v, w = F.col("v"), F.col("w")
+    sums = [F.sum(w * F.exp(-F.pow((F.lit(g) - v) / F.lit(h), 2) / 2)).alias(f"s{i}") for i, g in enumerate(grid)]
+    row = distinct.agg(*sums)
     scale = (hi - lo) / bins / (h * (2 * 3.141592653589793) ** 0.5)
     cells = F.array(*[
         F.struct(F.lit(i + 1).alias("point"), F.lit(g).alias("x"), (F.col(f"s{i}") * F.lit(scale)).alias("y"))

@@ -89,3 +89,12 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(tables_dir, name))
+
+
+def trimmed_names(df: DataFrame) -> DataFrame:
+    """Trim white space around column names once, on entry; two names that trim alike are an error."""
+    names = [c.strip() for c in df.columns]
+    if len(set(names)) != len(names):
+        dupes = sorted({n for n in names if names.count(n) > 1})
+        raise ValueError(f"column names collide after trimming: {dupes}")
+    return df.toDF(*names)
