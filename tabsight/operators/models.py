@@ -22,9 +22,9 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,30 +88,102 @@ def ridge_learner(n_rows: int, label_std: float, alpha: float = 1.0) -> LinearRe
                             regParam=alpha * label_std / max(n_rows, 1), standardization=False, fitIntercept=True)
 
 
+# Newton's method needs (k+1)(k+2)/2 Hessian sums per pass; up to this many
+# features that is one cheap aggregate, beyond it MLlib's L-BFGS is used.
+NEWTON_MAX_FEATURES = 64
+
+
+def newton_logistic(train: DataFrame, k: int, penalty: float = 1.0, tol: float = 1e-12, max_iter: int = 50) -> tuple[float, list[float]]:
+    """L2-penalised logistic regression by Newton's method over DataFrame aggregates.
+
+    Minimises penalty/2 ||w||^2 + sum(log-loss) with an unpenalised intercept.
+    Every iteration is one pass: the gradient and the Hessian are sums over
+    rows with map-side partial aggregation, and only the (k+1) x (k+1) system
+    reaches the driver.  The objective is strictly convex, so the iteration
+    converges quadratically to the unique optimum.
+    """
+    import numpy as np
+
+    cols = train.select(*[F.col(FEATURES + "_array")[i].alias(f"x{i + 1}") for i in range(k)], F.col(LABEL).alias("y"))
+    xs = [F.lit(1.0)] + [F.col(f"x{i + 1}") for i in range(k)]
+    beta = np.zeros(k + 1)
+    for _ in range(max_iter):
+        m = F.lit(float(beta[0]))
+        for i in range(k):
+            m = m + F.lit(float(beta[i + 1])) * xs[i + 1]
+        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
+        step_rows = cols.select("*", p.alias("p")).select("*", (F.col("p") * (F.lit(1.0) - F.col("p"))).alias("w"),
+                                                          (F.col("p") - F.col("y")).alias("r"))
+        aggs = [F.sum(F.col("r") * xs[i]).alias(f"g{i}") for i in range(k + 1)]
+        aggs += [F.sum(F.col("w") * xs[i] * xs[j]).alias(f"h{i}_{j}") for i in range(k + 1) for j in range(i, k + 1)]
+        row = step_rows.agg(*aggs).first()
+        g = np.array([row[f"g{i}"] for i in range(k + 1)])
+        h = np.zeros((k + 1, k + 1))
+        for i in range(k + 1):
+            for j in range(i, k + 1):
+                h[i, j] = h[j, i] = row[f"h{i}_{j}"]
+        g[1:] += penalty * beta[1:]
+        h[1:, 1:] += penalty * np.eye(k)
+        step = np.linalg.solve(h, g)
+        beta = beta - step
+        if np.max(np.abs(step)) < tol * max(1.0, np.max(np.abs(beta))):
+            break
+    return float(beta[0]), [float(b) for b in beta[1:]]
+
+
+class NewtonLogisticModel(Model):
+    """Binary logistic scorer: adds ``probability`` (vector [1 - p, p]) and ``prediction``."""
+
+    def __init__(self, intercept: float = 0.0, coefficients: Sequence[float] = ()) -> None:
+        super().__init__()
+        self.intercept = intercept
+        self.coefficients = list(coefficients)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        m = F.lit(self.intercept)
+        for i, w in enumerate(self.coefficients):
+            m = m + F.lit(w) * F.col(FEATURES + "_array")[i]
+        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
+        return dataset.withColumn("probability", array_to_vector(F.array(F.lit(1.0) - p, p))).withColumn(
+            "prediction", (p > 0.5).cast("double"))
+
+
+class NewtonLogisticRegression(Estimator):
+    """Estimator form of :func:`newton_logistic` (C = 1), for cross-validation candidates."""
+
+    def _fit(self, dataset: DataFrame) -> NewtonLogisticModel:
+        k = len(dataset.select(FEATURES + "_array").first()[0])
+        intercept, coef = newton_logistic(dataset, k)
+        return NewtonLogisticModel(intercept, coef)
+
+
 def fit_logistic(df: DataFrame, spec: FeatureSpec, label: str) -> LinearFit:
     """L2 logistic regression (C = 1) on prepared features of the labelled rows."""
     rows = labelled(df, label)
     prep = Preparation.of(spec).fit(rows)
-    train = prep.transform(rows).select(FEATURES, LABEL).persist()
+    k = len(spec.names)
+    train, n, _ = training_frame(prep.transform(rows).select(FEATURES, FEATURES + "_array", LABEL))
     try:
-        n = train.count()
-        model = logistic_learner(n).fit(train)
+        if k <= NEWTON_MAX_FEATURES:
+            intercept, coef = newton_logistic(train, k)
+        else:
+            model = logistic_learner(n).fit(train)
+            intercept, coef = float(model.intercept), [float(x) for x in model.coefficients]
     finally:
         train.unpersist()
-    return LinearFit(prep, float(model.intercept), [float(x) for x in model.coefficients], "logit", n)
+    return LinearFit(prep, intercept, coef, "logit", n)
 
 
 def fit_ridge(df: DataFrame, spec: FeatureSpec, label: str, alpha: float = 1.0) -> LinearFit:
     """Ridge regression (alpha = 1) on prepared features of the labelled rows."""
     rows = labelled(df, label)
     prep = Preparation.of(spec).fit(rows)
-    train = prep.transform(rows).select(FEATURES, LABEL).persist()
+    train, n, sd = training_frame(prep.transform(rows).select(FEATURES, LABEL))
     try:
-        st = train.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop(LABEL).alias("sd")).first()
-        model = ridge_learner(st["n"], st["sd"] or 0.0, alpha).fit(train)
+        model = ridge_learner(n, sd, alpha).fit(train)
     finally:
         train.unpersist()
-    return LinearFit(prep, float(model.intercept), [float(x) for x in model.coefficients], "identity", st["n"])
+    return LinearFit(prep, float(model.intercept), [float(x) for x in model.coefficients], "identity", n)
 
 
 @dataclass(frozen=True)
@@ -123,12 +195,16 @@ class Candidate:
     kind: str  # "classification" or "regression"
 
 
+# Node statistics gathered per pass of a forest; larger means fewer passes over the rows.
+FOREST_NODE_MEMORY_MB = 512
+
+
 def classification_candidates(trees: int = 100, forest_depth: int = 10, rounds: int = 100, seed: int = 42) -> list[Candidate]:
     return [
-        Candidate("logistic_regression", lambda n, sd: logistic_learner(n), "classification"),
+        Candidate("logistic_regression", lambda n, sd: NewtonLogisticRegression(), "classification"),
         Candidate("random_forest", lambda n, sd: RandomForestClassifier(
             featuresCol=FEATURES, labelCol=LABEL, numTrees=trees, maxDepth=forest_depth, featureSubsetStrategy="sqrt",
-            bootstrap=True, seed=seed), "classification"),
+            bootstrap=True, seed=seed, cacheNodeIds=True, maxMemoryInMB=FOREST_NODE_MEMORY_MB), "classification"),
         Candidate("gradient_boosting", lambda n, sd: GBTClassifier(
             featuresCol=FEATURES, labelCol=LABEL, maxIter=rounds, maxDepth=3, stepSize=0.1, lossType="logistic",
             seed=seed), "classification"),
@@ -140,7 +216,7 @@ def regression_candidates(trees: int = 100, forest_depth: int = 10, rounds: int
         Candidate("ridge", lambda n, sd: ridge_learner(n, sd), "regression"),
         Candidate("random_forest", lambda n, sd: RandomForestRegressor(
             featuresCol=FEATURES, labelCol=LABEL, numTrees=trees, maxDepth=forest_depth, featureSubsetStrategy="all",
-            bootstrap=True, seed=seed), "regression"),
+            bootstrap=True, seed=seed, cacheNodeIds=True, maxMemoryInMB=FOREST_NODE_MEMORY_MB), "regression"),
         Candidate("gradient_boosting", lambda n, sd: GBTRegressor(
             featuresCol=FEATURES, labelCol=LABEL, maxIter=rounds, maxDepth=3, stepSize=0.1, lossType="squared",
             seed=seed), "regression"),
@@ -165,16 +241,31 @@ class FittedCandidate:
         return out.withColumn("score", score).drop(FEATURES, FEATURES + "_array", "probability", "rawPrediction", "prediction")
 
 
+# Iterative learners run one small job per pass; partitions are sized to the
+# training rows so that a small fold is not spread over many near-empty tasks
+# while a large one keeps one task per million rows.
+ROWS_PER_TRAINING_PARTITION = 1_000_000
+
+
+def training_frame(prepared: DataFrame) -> tuple[DataFrame, int, float]:
+    """Persisted ``features, __label`` rows with partitions sized to their count."""
+    st = prepared.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop(LABEL).alias("sd")).first()
+    n = st["n"]
+    parts = max(1, -(-n // ROWS_PER_TRAINING_PARTITION))
+    current = prepared.rdd.getNumPartitions()
+    shaped = prepared.coalesce(parts) if parts < current else prepared
+    return shaped.persist(), n, st["sd"] or 0.0
+
+
 def fit_candidate(candidate: Candidate, rows: DataFrame, spec: FeatureSpec) -> FittedCandidate:
     """Fit preparation and learner on ``rows`` (which carry ``__label``)."""
     prep = Preparation.of(spec).fit(rows)
-    train = prep.transform(rows).select(FEATURES, LABEL).persist()
+    train, n, sd = training_frame(prep.transform(rows).select(FEATURES, FEATURES + "_array", LABEL))
     try:
-        st = train.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop(LABEL).alias("sd")).first()
-        model = candidate.make(st["n"], st["sd"] or 0.0).fit(train)
+        model = candidate.make(n, sd).fit(train)
     finally:
         train.unpersist()
-    return FittedCandidate(candidate, prep, model, st["n"])
+    return FittedCandidate(candidate, prep, model, n)
 
 
 def out_of_fold(
@@ -183,7 +274,7 @@ def out_of_fold(
     candidates: Sequence[Candidate],
     k: int = 5,
     keep: Sequence[str] = (),
-    parallelism: int = 5,
+    parallelism: int = 16,
 ) -> tuple[DataFrame, list[dict]]:
     """Fit every candidate on each fold's complement and score the fold.
 
@@ -205,7 +296,7 @@ def out_of_fold(
             F.lit(cand.name).alias("candidate"), F.col("fold"), *keep, LABEL, "score")
         return cand, fold, pred, fitted.n_rows, None
 
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
         results = list(pool.map(run, jobs))
     preds = [r[2] for r in results if r[2] is not None]
     status = [{"candidate": r[0].name, "fold": r[1], "n_train": r[3], "error": r[4]} for r in results]
