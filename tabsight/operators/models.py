@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from tabsight.operators.evaluate import auc_by_group, r2_by_group
 from tabsight.operators.features import FEATURES, FeatureSpec, Preparation, PreparedModel
+from tabsight.session import ensure_checkpointing
 
 LABEL = "__label"
 
@@ -104,18 +105,24 @@ def newton_logistic(train: DataFrame, k: int, penalty: float = 1.0, tol: float =
     """
     import numpy as np
 
-    cols = train.select(*[F.col(FEATURES + "_array")[i].alias(f"x{i + 1}") for i in range(k)], F.col(LABEL).alias("y"))
+    spark = train.sparkSession
+    cols = train.select(*[F.col(FEATURES + "_array")[i].alias(f"x{i + 1}") for i in range(k)],
+                        F.col(LABEL).alias("y"), F.lit(1).alias("__k"))
     xs = [F.lit(1.0)] + [F.col(f"x{i + 1}") for i in range(k)]
+    # The coefficients enter as a one-row table rather than as literals, so every
+    # pass runs the same generated code and only the broadcast row changes.
+    m = F.col("__b")[0]
+    for i in range(k):
+        m = m + F.col("__b")[i + 1] * xs[i + 1]
+    p = F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
+    aggs = [F.sum(F.col("r") * xs[i]).alias(f"g{i}") for i in range(k + 1)]
+    aggs += [F.sum(F.col("w") * xs[i] * xs[j]).alias(f"h{i}_{j}") for i in range(k + 1) for j in range(i, k + 1)]
     beta = np.zeros(k + 1)
     for _ in range(max_iter):
-        m = F.lit(float(beta[0]))
-        for i in range(k):
-            m = m + F.lit(float(beta[i + 1])) * xs[i + 1]
-        p = F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
-        step_rows = cols.select("*", p.alias("p")).select("*", (F.col("p") * (F.lit(1.0) - F.col("p"))).alias("w"),
-                                                          (F.col("p") - F.col("y")).alias("r"))
-        aggs = [F.sum(F.col("r") * xs[i]).alias(f"g{i}") for i in range(k + 1)]
-        aggs += [F.sum(F.col("w") * xs[i] * xs[j]).alias(f"h{i}_{j}") for i in range(k + 1) for j in range(i, k + 1)]
+        coef = spark.createDataFrame([(1, [float(b) for b in beta])], "__k int, __b array<double>")
+        joined = cols.join(F.broadcast(coef), "__k")
+        step_rows = joined.select("*", p.alias("p")).select(
+            "*", (F.col("p") * (F.lit(1.0) - F.col("p"))).alias("w"), (F.col("p") - F.col("y")).alias("r"))
         row = step_rows.agg(*aggs).first()
         g = np.array([row[f"g{i}"] for i in range(k + 1)])
         h = np.zeros((k + 1, k + 1))
@@ -242,25 +249,32 @@ class FittedCandidate:
 
 
 # Iterative learners run one small job per pass; partitions are sized to the
-# training rows so that a small fold is not spread over many near-empty tasks
-# while a large one keeps one task per million rows.
+# training rows (one task per million rows) but never below the cores at hand,
+# so a small fold is not spread over many near-empty tasks and a large one
+# keeps its parallelism.
 ROWS_PER_TRAINING_PARTITION = 1_000_000
 
 
-def training_frame(prepared: DataFrame) -> tuple[DataFrame, int, float]:
-    """Persisted ``features, __label`` rows with partitions sized to their count."""
+def training_frame(prepared: DataFrame, min_partitions: int | None = None) -> tuple[DataFrame, int, float]:
+    """Persisted ``features, __label`` rows with partitions sized to their count.
+
+    ``min_partitions`` defaults to the cores at hand; fits that run side by
+    side pass their share of the cores instead.
+    """
     st = prepared.agg(F.count(F.lit(1)).alias("n"), F.stddev_pop(LABEL).alias("sd")).first()
     n = st["n"]
-    parts = max(1, -(-n // ROWS_PER_TRAINING_PARTITION))
     current = prepared.rdd.getNumPartitions()
+    cores = prepared.sparkSession.sparkContext.defaultParallelism
+    floor = cores if min_partitions is None else min_partitions
+    parts = max(-(-n // ROWS_PER_TRAINING_PARTITION), min(current, floor), 1)
     shaped = prepared.coalesce(parts) if parts < current else prepared
     return shaped.persist(), n, st["sd"] or 0.0
 
 
-def fit_candidate(candidate: Candidate, rows: DataFrame, spec: FeatureSpec) -> FittedCandidate:
+def fit_candidate(candidate: Candidate, rows: DataFrame, spec: FeatureSpec, min_partitions: int | None = None) -> FittedCandidate:
     """Fit preparation and learner on ``rows`` (which carry ``__label``)."""
     prep = Preparation.of(spec).fit(rows)
-    train, n, sd = training_frame(prep.transform(rows).select(FEATURES, FEATURES + "_array", LABEL))
+    train, n, sd = training_frame(prep.transform(rows).select(FEATURES, FEATURES + "_array", LABEL), min_partitions)
     try:
         model = candidate.make(n, sd).fit(train)
     finally:
@@ -282,21 +296,26 @@ def out_of_fold(
     (``candidate, fold, keep..., __label, score``) and one status record per
     candidate and fold (failed fits are reported, not dropped silently).
     """
+    ensure_checkpointing(folded.sparkSession)
     jobs = [(c, f) for c in candidates for f in range(k)]
+    workers = max(1, min(parallelism, len(jobs)))
+    share = max(1, folded.sparkSession.sparkContext.defaultParallelism // workers)
 
     def run(job):
         cand, fold = job
         train = folded.where(F.col("fold") != fold)
         test = folded.where(F.col("fold") == fold)
         try:
-            fitted = fit_candidate(cand, train, spec)
+            fitted = fit_candidate(cand, train, spec, min_partitions=share)
         except Exception as exc:  # a failing learner is reported per candidate
             return cand, fold, None, 0, repr(exc)
+        # Each fold's scores are stored as soon as its model exists, inside this
+        # fold's own job; later passes over the stacked scores read them back.
         pred = fitted.predict(test).select(
-            F.lit(cand.name).alias("candidate"), F.col("fold"), *keep, LABEL, "score")
+            F.lit(cand.name).alias("candidate"), F.col("fold"), *keep, LABEL, "score").checkpoint(eager=True)
         return cand, fold, pred, fitted.n_rows, None
 
-    with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(jobs)))) as pool:
+    with ThreadPoolExecutor(max_workers=workers) as pool:
         results = list(pool.map(run, jobs))
     preds = [r[2] for r in results if r[2] is not None]
     status = [{"candidate": r[0].name, "fold": r[1], "n_train": r[3], "error": r[4]} for r in results]

@@ -255,9 +255,10 @@ def kde_curve(df: DataFrame, column: str, points: int = 200, bins: int = 40) ->
     """Gaussian density (Scott's bandwidth) at evenly spaced points, scaled to histogram counts.
 
     Values are first reduced to (distinct value, count) with map-side partial
-    aggregation; every grid point is then one weighted aggregate of that table,
-    so the curve costs a pass over the data plus points x distinct values of
-    arithmetic, and no row is ever paired with another.
+    aggregation; each distinct value then meets the fixed grid of points (a
+    literal array, generated in place) and a grouped sum per point adds the
+    weighted kernels, so the curve costs a pass over the data plus
+    points x distinct values of arithmetic, with map-side partial sums.
     """
     x = as_double(column)
     st = df.agg(F.count(x).alias("n"), F.min(x).alias("lo"), F.max(x).alias("hi"), F.stddev_samp(x).alias("sd")).first()
@@ -269,15 +270,12 @@ def kde_curve(df: DataFrame, column: str, points: int = 200, bins: int = 40) ->
     h = sd * n ** (-1 / 5)
     grid = [lo + (hi - lo) * i / (points - 1) for i in range(points)]
     distinct = df.where(x.isNotNull()).groupBy(x.alias("v")).agg(F.count(F.lit(1)).cast("double").alias("w"))
-    v, w = F.col("v"), F.col("w")
-    sums = [F.sum(w * F.exp(-F.pow((F.lit(g) - v) / F.lit(h), 2) / 2)).alias(f"s{i}") for i, g in enumerate(grid)]
-    row = distinct.agg(*sums)
+    points_col = F.array(*[F.struct(F.lit(i + 1).alias("point"), F.lit(g).alias("x")) for i, g in enumerate(grid)])
+    pairs = distinct.select("v", "w", F.inline(points_col))
+    u = (F.col("x") - F.col("v")) / F.lit(h)
     scale = (hi - lo) / bins / (h * (2 * 3.141592653589793) ** 0.5)
-    cells = F.array(*[
-        F.struct(F.lit(i + 1).alias("point"), F.lit(g).alias("x"), (F.col(f"s{i}") * F.lit(scale)).alias("y"))
-        for i, g in enumerate(grid)
-    ])
-    return row.select(F.inline(cells))
+    return pairs.groupBy("point", "x").agg((F.sum(F.col("w") * F.exp(-u * u / 2)) * F.lit(scale)).alias("y")).select(
+        F.col("point").cast("int").alias("point"), "x", "y")
 
 
 def top_categories(df: DataFrame, columns: Sequence[str], k: int = 15) -> DataFrame:

@@ -70,17 +70,24 @@ def kde_curve(spark: SparkSession, tables_dir: str, points: int = 200, bins: int
 
 
 def approx_distinct_profile(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Exact rows and HyperLogLog++ distinct estimates of every column, in one pass."""
+    """Exact rows and HyperLogLog++ distinct estimates of every column.
+
+    Columns are stacked as (column, 64-bit hash of the value) so that one
+    grouped sketch per column is built with map-side partial aggregation;
+    missing values (and NaN) contribute nothing.  ``rsd`` 0.01 keeps the
+    estimate within 5% of the exact count with a wide margin.
+    """
     df = usage(spark, tables_dir)
-    names = df.columns
     types = dict(df.dtypes)
-    exprs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(names):
-        e = as_double(c) if types[c] == "double" else F.col(c)
-        exprs.append(F.approx_count_distinct(e, rsd).alias(f"d{i}"))
-    row = df.agg(*exprs)
-    cells = F.array(*[F.struct(F.lit(c).alias("column"), F.col(f"d{i}").alias("approx_distinct")) for i, c in enumerate(names)])
-    return row.select(F.col("__rows").alias("rows"), F.inline(cells)).select("column", "rows", "approx_distinct")
+    names = df.columns
+    cells = F.array(*[
+        F.struct(F.lit(c).alias("column"), F.lit(i).alias("ordinal"),
+                 F.when((as_double(c) if types[c] == "double" else F.col(c)).isNotNull(), F.xxhash64(c)).alias("h"))
+        for i, c in enumerate(names)])
+    sketches = df.select(F.inline(cells)).groupBy("column", "ordinal").agg(
+        F.approx_count_distinct("h", rsd).alias("approx_distinct"))
+    rows = df.count()
+    return sketches.orderBy("ordinal").select("column", F.lit(rows).cast("bigint").alias("rows"), "approx_distinct")
 
 
 def approx_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10_000) -> DataFrame:
