@@ -163,7 +163,12 @@ class _PrepParams(Params):
 
     @property
     def spec(self) -> FeatureSpec:
-        return FeatureSpec.from_json(self.getOrDefault(self.spec_json))
+        text = self.getOrDefault(self.spec_json)
+        cached = self.__dict__.get("_spec_cache")
+        if cached is None or cached[0] != text:
+            cached = (text, FeatureSpec.from_json(text))
+            self.__dict__["_spec_cache"] = cached
+        return cached[1]
 
 
 class Preparation(Estimator, _PrepParams, DefaultParamsReadable, DefaultParamsWritable):
@@ -200,7 +205,12 @@ class PreparedModel(Model, _PrepParams, DefaultParamsReadable, DefaultParamsWrit
 
     @property
     def state(self) -> dict:
-        return json.loads(self.getOrDefault(self.state_json))
+        text = self.getOrDefault(self.state_json)
+        cached = self.__dict__.get("_state_cache")
+        if cached is None or cached[0] != text:
+            cached = (text, json.loads(text))
+            self.__dict__["_state_cache"] = cached
+        return cached[1]
 
     def scaled_expr(self, c: str, raw: Column | None = None) -> Column:
         """Filled and z-scored value of a scaled-block column (optionally from a changed raw value)."""

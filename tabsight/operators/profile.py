@@ -186,7 +186,12 @@ def iqr_outliers(df: DataFrame, columns: Sequence[str] | None = None, factor: fl
     values = _long_values(df, columns)
     quart = exact_quantiles(values, ["column"], [0.25, 0.75]).select(
         "column", "n", F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("q3"))
-    return count_outside_fences(values, quart, factor, ["column"])
+    found = count_outside_fences(values, quart, factor, ["column"])
+    # Columns without a single value still get their row (statistics NULL, no outliers).
+    listed = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)], "column string, __o int")
+    out = listed.join(found, "column", "left").orderBy("__o")
+    return out.select("column", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "q1", "q3", "lower", "upper",
+                      F.coalesce("outliers", F.lit(0)).cast("bigint").alias("outliers"))
 
 
 def count_outside_fences(values: DataFrame, quart: DataFrame, factor: float, groups: list[str]) -> DataFrame:

@@ -21,8 +21,9 @@ from pyspark.sql import functions as F
 from tabsight.functions.coerce import as_double
 from tabsight.operators.features import raw_scaled_value
 
-# Scenarios per pass: each one adds three aggregates to the same scan.
-SCENARIO_BATCH = 64
+# Scenarios per pass: each one adds a score column and three aggregates to the
+# same scan; sixteen keep the generated code compact.
+SCENARIO_BATCH = 16
 DEFAULT_DELTAS = (10.0, -10.0, 20.0, -20.0)
 
 
@@ -105,20 +106,25 @@ def linear_effects(df: DataFrame, fit, scenarios: Sequence[Scenario], revenue: C
         base_cols.append(raw_scaled_value(c, spec).alias(f"__x_{c}"))
         base_cols.append(fit.prep.scaled_expr(c).alias(f"__z_{c}"))
     base = df.select(*base_cols)
-    o = prob(F.col("__m0"))
     results = []
     for start in range(0, len(scenarios), SCENARIO_BATCH):
         batch = scenarios[start:start + SCENARIO_BATCH]
-        aggs = [F.count(F.lit(1)).alias("n"), F.avg(o).alias("avg_o"), F.avg("__rev").alias("mean_revenue")]
+        scored = [prob(F.col("__m0")).alias("__o"), F.col("__rev")]
         for s in batch:
             m = F.col("__m0")
             for c, factor in s.factors:
                 new_z = fit.prep.scaled_expr(c, F.col(f"__x_{c}") * F.lit(factor))
                 m = m + F.lit(coef[c]) * (new_z - F.col(f"__z_{c}"))
-            sv = prob(m)
+            scored.append(prob(m).alias(f"__s{s.scenario_id}"))
+        # Scores first, in one projection; the aggregate then reads plain columns.
+        per_row = base.select(*scored)
+        o = F.col("__o")
+        aggs = [F.count(F.lit(1)).alias("n"), F.avg(o).alias("avg_o"), F.avg("__rev").alias("mean_revenue")]
+        for s in batch:
+            sv = F.col(f"__s{s.scenario_id}")
             i = s.scenario_id
             aggs += [F.avg(sv).alias(f"s_{i}"), F.stddev_pop(sv - o).alias(f"d_{i}"), F.stddev_pop(sv).alias(f"v_{i}")]
-        row = base.agg(*aggs)
+        row = per_row.agg(*aggs)
         cells = F.array(*[
             F.struct(F.lit(s.scenario_id).cast("bigint").alias("scenario_id"), F.col(f"s_{s.scenario_id}").alias("avg_s"),
                      F.col(f"d_{s.scenario_id}").alias("sd_delta"), F.col(f"v_{s.scenario_id}").alias("sd_s"))

@@ -8,6 +8,8 @@ scaled) plus plan, tickets, discount and country (numbered categories).
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ from tabsight.operators.features import FeatureSpec, Preparation
 from tabsight.operators.folds import assign_folds
 from tabsight.operators.models import (
     LABEL, classification_candidates, fit_candidate, fit_logistic, fold_scores, labelled, logistic_learner, out_of_fold,
+    training_frame,
 )
 from tabsight.plans.common import reuse, write_result
 from tabsight.session import job_dir
@@ -429,20 +432,24 @@ def macro_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
                        numeric_categorical=CHURN_SPEC.numeric_categorical)
     folded = assign_folds(rows, key=[KEY], k=FOLDS, seed=SEED, stratify_by=LABEL).cache()
     n_classes = classes.count()
-    parts = []
-    for fold in range(FOLDS):
+
+    def one_fold(fold: int) -> DataFrame:
         train = folded.where(F.col("fold") != fold)
         test = folded.where(F.col("fold") == fold)
         prep = Preparation.of(spec).fit(train)
-        tr = prep.transform(train).select("features", LABEL).persist()
-        n = tr.count()
-        model = logistic_learner(n, max_iter=200, tol=1e-8, family="multinomial").fit(tr)
-        tr.unpersist()
+        tr, n, _ = training_frame(prep.transform(train).select("features", LABEL), min_partitions=1)
+        try:
+            model = logistic_learner(n, max_iter=100, tol=1e-6, family="multinomial").fit(tr)
+        finally:
+            tr.unpersist()
         probs = model.transform(prep.transform(test)).select(
             F.lit(fold).alias("fold"), F.col(LABEL), vector_to_array("probability").alias("p"))
-        per_class = probs.select("fold", F.posexplode("p").alias("cls", "score"), (F.col(LABEL)).alias("y")).where(
+        per_class = probs.select("fold", F.posexplode("p").alias("cls", "score"), F.col(LABEL).alias("y")).where(
             F.col("cls") < n_classes).withColumn("member", (F.col("y") == F.col("cls")).cast("double"))
-        parts.append(per_class)
+        return per_class.checkpoint(eager=True)
+
+    with ThreadPoolExecutor(max_workers=FOLDS) as pool:
+        parts = list(pool.map(one_fold, range(FOLDS)))
     stacked = parts[0]
     for p in parts[1:]:
         stacked = stacked.unionByName(p)

@@ -40,8 +40,15 @@ def _cells(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict[str, D
 
 
 def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Cells of every good data line with header names; missing-value tokens as NULL."""
-    cells, _ = _cells(spark, tables_dir)
+    """Cells of every good data line with header names; missing-value tokens as NULL.
+
+    Lines whose field count differs from their header's are written to a
+    quarantine table (upload_id, line_no, n_fields, n_columns) below the
+    shared checkpoint folder instead of being returned.
+    """
+    cells, parts = _cells(spark, tables_dir)
+    quarantine = f"{job_dir(spark, 'csv_scan', os.path.abspath(tables_dir), fresh=True)}/quarantine"
+    parts["bad"].write.mode("errorifexists").parquet(quarantine)
     return cells
 
 
