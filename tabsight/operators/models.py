@@ -23,6 +23,8 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.ml import Estimator, Model
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
@@ -138,13 +140,24 @@ def newton_logistic(train: DataFrame, k: int, penalty: float = 1.0, tol: float =
     return float(beta[0]), [float(b) for b in beta[1:]]
 
 
-class NewtonLogisticModel(Model):
+class NewtonLogisticModel(Model, DefaultParamsReadable, DefaultParamsWritable):
     """Binary logistic scorer: adds ``probability`` (vector [1 - p, p]) and ``prediction``."""
 
+    intercept_value = Param(Params._dummy(), "intercept_value", "fitted intercept", typeConverter=TypeConverters.toFloat)
+    coefficient_values = Param(Params._dummy(), "coefficient_values", "fitted coefficients",
+                               typeConverter=TypeConverters.toListFloat)
+
     def __init__(self, intercept: float = 0.0, coefficients: Sequence[float] = ()) -> None:
         super().__init__()
-        self.intercept = intercept
-        self.coefficients = list(coefficients)
+        self._set(intercept_value=float(intercept), coefficient_values=[float(c) for c in coefficients])
+
+    @property
+    def intercept(self) -> float:
+        return self.getOrDefault(self.intercept_value)
+
+    @property
+    def coefficients(self) -> list[float]:
+        return list(self.getOrDefault(self.coefficient_values))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         m = F.lit(self.intercept)
