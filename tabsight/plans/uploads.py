@@ -9,6 +9,7 @@ run again after a stop.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -136,12 +137,13 @@ def _done(spark: SparkSession, manifest: str) -> set[int]:
 def upload_intake(spark: SparkSession, tables_dir: str, parallelism: int = 4) -> DataFrame:
     """Every upload from raw lines to a typed table, with shape, suggested target and task.
 
-    Writes ``tables/upload_id=<id>/attempt=<run>`` (typed rows), ``manifest``
-    (one entry per finished upload naming its table), ``quarantine/run=<run>``
-    (bad lines) and ``summary/run=<run>`` under one folder per input.  Uploads
-    already in the manifest are not written again, and nothing written by an
-    earlier run is removed: an interrupted write leaves an attempt that the
-    manifest never names.
+    Uploads with the same header names and inferred types are written by one
+    job into ``tables/layout=<layout>/attempt=<run>/upload_id=<id>`` (one typed
+    table per upload).  ``manifest`` names the table of every finished upload,
+    ``quarantine/run=<run>`` holds the bad lines and ``summary/run=<run>`` this
+    summary, all under one folder per input.  Uploads already in the manifest
+    are not written again, and nothing written by an earlier run is removed:
+    an interrupted write leaves an attempt that the manifest never names.
     """
     run = uuid.uuid4().hex[:12]
     root = job_dir(spark, "upload_intake", os.path.abspath(tables_dir))
@@ -166,27 +168,31 @@ def upload_intake(spark: SparkSession, tables_dir: str, parallelism: int = 4) ->
 
     manifest = f"{root}/manifest"
     done = _done(spark, manifest)
-    layout = {}
+    layout: dict[int, dict[int, str]] = {}
     for r in types.select("upload_id", "col_ordinal", "spark_type").collect():
         layout.setdefault(r["upload_id"], {})[r["col_ordinal"]] = r["spark_type"]
     names = {r["upload_id"]: r["names"] for r in headers.select("upload_id", "names").collect()}
-    pending = sorted(u for u in names if u not in done)
-
-    def write_one(upload_id: int) -> int:
+    groups: dict[tuple, list[int]] = {}
+    for upload_id in sorted(u for u in names if u not in done):
         cols = _unique_names(list(names[upload_id]))
         kinds = layout.get(upload_id, {})
-        rows = good.where(F.col("upload_id") == upload_id)
-        typed = rows.select("line_no", *[
-            C.typed_column(C.missing_to_null(F.col("fields")[i]), kinds.get(i + 1, "string")).alias(cols[i])
-            for i in range(len(cols))])
-        path = f"{root}/tables/upload_id={upload_id}/attempt={run}"
-        typed.write.mode("errorifexists").parquet(path)
-        entry = spark.createDataFrame([(upload_id, path)], "upload_id bigint, path string")
-        entry.write.mode("errorifexists").parquet(f"{manifest}/upload_id-{upload_id}-{run}")
-        return upload_id
-
+        groups.setdefault(tuple((c, kinds.get(i + 1, "string")) for i, c in enumerate(cols)), []).append(upload_id)
+
+    def write_group(item: tuple[tuple, list[int]]) -> None:
+        signature, members = item
+        tag = hashlib.sha1(repr(signature).encode()).hexdigest()[:12]
+        path = f"{root}/tables/layout={tag}/attempt={run}"
+        rows = good.where(F.col("upload_id").isin(*members))
+        typed = rows.select("upload_id", "line_no", *[
+            C.typed_column(C.missing_to_null(F.col("fields")[i]), kind).alias(name)
+            for i, (name, kind) in enumerate(signature)])
+        typed.write.mode("errorifexists").partitionBy("upload_id").parquet(path)
+        entries = spark.createDataFrame([(u, f"{path}/upload_id={u}") for u in members], "upload_id bigint, path string")
+        entries.write.mode("errorifexists").parquet(f"{manifest}/layout-{tag}-{run}")
+
+    # One job per distinct layout (header names and types), not per upload.
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        list(pool.map(write_one, pending))
+        list(pool.map(write_group, groups.items()))
     parts["bad"].write.mode("errorifexists").parquet(f"{root}/quarantine/run={run}")
     summary.write.mode("errorifexists").parquet(f"{root}/summary/run={run}")
     return spark.read.parquet(f"{root}/summary/run={run}").orderBy("upload_id")

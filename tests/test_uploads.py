@@ -74,3 +74,23 @@ def test_roles_per_upload(parsed):
     assert roles[(1, "flag")] == "boolean"
     assert roles[(1, "when")] == "datetime"
     assert roles[(2, "k")] == "id"
+
+
+def test_intake_writes_typed_tables_once(spark, tmp_path):
+    from tabsight.plans.uploads import upload_intake
+    from tabsight.session import job_dir
+
+    folder = str(tmp_path / "tables")
+    same_layout = ["k,v", "x,1", "y,2"]
+    _lines(spark, [("a.csv", FILE_A), ("b.csv", FILE_B), ("c.csv", same_layout)]).write.parquet(f"{folder}/upload_lines.parquet")
+    first = {r["upload_id"]: r for r in upload_intake(spark, folder).collect()}
+    assert (first[1]["n_rows"], first[1]["n_columns"], first[1]["n_bad_lines"]) == (4, 6, 1)
+    assert first[2]["n_rows"] == 3 and first[3]["n_rows"] == 2
+    root = job_dir(spark, "upload_intake", folder)
+    entries = spark.read.parquet(f"{root}/manifest/*").collect()
+    assert sorted(r["upload_id"] for r in entries) == [1, 2, 3]
+    table_a = spark.read.parquet(next(r["path"] for r in entries if r["upload_id"] == 1))
+    assert dict(table_a.dtypes)["Total.Amount"] == "double" and dict(table_a.dtypes)["flag"] == "boolean"
+    second = {r["upload_id"]: r for r in upload_intake(spark, folder).collect()}
+    assert second == first
+    assert len(spark.read.parquet(f"{root}/manifest/*").collect()) == 3
