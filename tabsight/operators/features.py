@@ -109,16 +109,26 @@ def fit_statistics(df: DataFrame, spec: FeatureSpec) -> dict:
     state: dict = {"median": {}, "mean": {}, "std": {}, "mode": {}, "codes": {}}
     if spec.scaled:
         cells = F.array(*[F.struct(F.lit(c).alias("column"), raw_scaled_value(c, spec).alias("value")) for c in spec.scaled])
-        med = exact_quantiles(df.select(F.inline(cells)), ["column"], [0.5]).collect()
+        long = df.select(F.inline(cells))
+        moments = {r["column"]: r for r in long.groupBy("column").agg(
+            F.count(F.lit(1)).alias("rows"), F.count("value").alias("n"), F.avg("value").alias("mean"),
+            F.var_pop("value").alias("var")).collect()}
+        med = exact_quantiles(long, ["column"], [0.5]).collect()
         state["median"] = {r["column"]: r["quantiles"][0] for r in med}
-        filled = [F.coalesce(raw_scaled_value(c, spec), F.lit(state["median"].get(c))) for c in spec.scaled]
-        aggs = []
-        for c, e in zip(spec.scaled, filled):
-            aggs += [F.avg(e).alias(f"m_{c}"), F.stddev_pop(e).alias(f"s_{c}")]
-        row = df.agg(*aggs).first()
         for c in spec.scaled:
-            state["mean"][c] = row[f"m_{c}"]
-            state["std"][c] = row[f"s_{c}"]
+            m = moments.get(c)
+            median = state["median"].get(c)
+            if m is None or m["n"] == 0:
+                state["mean"][c], state["std"][c] = None, None
+                continue
+            # Moments of the filled column from those of its values: the k missing
+            # cells all take the median (exact pooled mean and variance).
+            rows, n, mean, var = m["rows"], m["n"], m["mean"], m["var"] or 0.0
+            k = rows - n
+            filled_mean = (n * mean + k * median) / rows
+            m2 = var * n + n * (mean - filled_mean) ** 2 + k * (median - filled_mean) ** 2
+            state["mean"][c] = filled_mean
+            state["std"][c] = (m2 / rows) ** 0.5
     if spec.categorical:
         cells = F.array(*[
             F.struct(F.lit(c).alias("column"), category_text(c, spec).alias("value"),
@@ -127,8 +137,8 @@ def fit_statistics(df: DataFrame, spec: FeatureSpec) -> dict:
         ])
         freq = df.select(F.inline(cells)).where(F.col("value").isNotNull()).groupBy("column", "value", "num").agg(
             F.count(F.lit(1)).alias("n"))
-        rows = freq.collect() if freq.count() <= DICTIONARY_LIMIT else None
-        if rows is None:
+        rows = freq.limit(DICTIONARY_LIMIT + 1).collect()
+        if len(rows) > DICTIONARY_LIMIT:
             raise ValueError("categorical dictionaries exceed the in-memory limit; lower the cardinality")
         by_col: dict[str, list] = {c: [] for c in spec.categorical}
         for r in rows:

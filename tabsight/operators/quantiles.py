@@ -40,6 +40,10 @@ def _by_sorting(values: DataFrame, groups: list[str], probs: Sequence[float]) ->
     )
 
 
+# Up to this many groups, per-group sizes are read on the driver to choose the method.
+GROUPS_ON_DRIVER = 10_000
+
+
 def exact_quantiles(
     values: DataFrame,
     groups: Sequence[str],
@@ -50,26 +54,30 @@ def exact_quantiles(
 
     ``values`` has the group columns and a double ``value`` column; NULL values are
     ignored.  Returns the group columns, ``n`` and ``quantiles`` (one per prob, in
-    order; NULL when the group has no values).
+    order; groups without values are absent).
     """
     groups = list(groups)
     values = values.where(F.col("value").isNotNull())
-    stats = values.groupBy(*groups).agg(
-        F.count("value").alias("n"), F.approx_count_distinct("value", 0.05).alias("d")
-    )
-    small_keys = stats.where(F.col("d") <= inmemory_limit).select(*groups)
-    large_keys = stats.where(F.col("d") > inmemory_limit).select(*groups)
+    stats = values.groupBy(*groups).agg(F.approx_count_distinct("value", 0.05).alias("d"))
     prob_array = F.array(*[F.lit(float(p)) for p in probs])
-    small = values.join(small_keys, on=groups, how="left_semi") if groups else values
-    in_memory = small.groupBy(*groups).agg(
-        F.count("value").alias("n"), F.percentile(F.col("value"), prob_array).alias("quantiles")
-    )
-    if groups and large_keys.limit(1).count() > 0:
-        large = values.join(large_keys, on=groups, how="left_semi")
-        return in_memory.unionByName(_by_sorting(large, groups, probs))
-    if not groups and stats.first()["d"] > inmemory_limit:
-        return _by_sorting(values, groups, probs)
-    return in_memory
+
+    def in_memory(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*groups).agg(
+            F.count("value").alias("n"), F.percentile(F.col("value"), prob_array).alias("quantiles"))
+
+    seen = stats.limit(GROUPS_ON_DRIVER + 1).collect()
+    if len(seen) <= GROUPS_ON_DRIVER:
+        large = [r for r in seen if r["d"] > inmemory_limit]
+        if not large:
+            return in_memory(values)
+        if not groups:
+            return _by_sorting(values, groups, probs)
+        keys = values.sparkSession.createDataFrame([tuple(r[g] for g in groups) for r in large], stats.select(*groups).schema)
+        small_part = in_memory(values.join(keys, on=groups, how="left_anti"))
+        return small_part.unionByName(_by_sorting(values.join(keys, on=groups, how="left_semi"), groups, probs))
+    large_keys = stats.where(F.col("d") > inmemory_limit).select(*groups)
+    small_part = in_memory(values.join(large_keys, on=groups, how="left_anti"))
+    return small_part.unionByName(_by_sorting(values.join(large_keys, on=groups, how="left_semi"), groups, probs))
 
 
 def approx_quantiles(values: DataFrame, groups: Sequence[str], probs: Sequence[float], accuracy: int = 10_000) -> DataFrame:

@@ -24,10 +24,10 @@ def _stamp(path: str) -> str:
         return ""
 
 
-def reuse(kind: str, tables_dir: str, table: str, build: Callable[[], T]) -> T:
-    """Build once per (kind, table file) in this process; fitted models are small driver objects."""
+def reuse(spark: SparkSession, kind: str, tables_dir: str, table: str, build: Callable[[], T]) -> T:
+    """Build once per (session, kind, table file) in this process; fitted models are small driver objects."""
     path = table_path(tables_dir, table)
-    key = (kind, os.path.abspath(path), _stamp(path))
+    key = (spark.sparkContext.applicationId, kind, os.path.abspath(path), _stamp(path))
     with _lock:
         if key in _memo:
             return _memo[key]

@@ -55,7 +55,7 @@ def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _role_rows(spark: SparkSession, tables_dir: str) -> list:
-    return reuse("roles", tables_dir, TABLE, lambda: [
+    return reuse(spark, "roles", tables_dir, TABLE, lambda: [
         (r["column"], r["role"], r["ordinal"]) for r in
         _summary(spark, tables_dir).select("column", "role", "ordinal").orderBy("ordinal").collect()])
 
@@ -303,7 +303,7 @@ def stratified_kfold(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def churn_model(spark: SparkSession, tables_dir: str):
     """The logistic churn model fitted on labelled rows (reused within a process)."""
-    return reuse("churn_logistic", tables_dir, TABLE, lambda: fit_logistic(subscribers(spark, tables_dir), CHURN_SPEC, TARGET))
+    return reuse(spark, "churn_logistic", tables_dir, TABLE, lambda: fit_logistic(subscribers(spark, tables_dir), CHURN_SPEC, TARGET))
 
 
 def logistic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
