@@ -139,11 +139,19 @@ def fit_statistics(df: DataFrame, spec: FeatureSpec) -> dict:
             F.count(F.lit(1)).alias("n"))
         rows = freq.limit(DICTIONARY_LIMIT + 1).collect()
         if len(rows) > DICTIONARY_LIMIT:
-            raise ValueError("categorical dictionaries exceed the in-memory limit; lower the cardinality")
+            sizes = {r["column"]: r["k"] for r in freq.groupBy("column").agg(F.count(F.lit(1)).alias("k")).collect()}
+            large = [c for c in spec.categorical if sizes.get(c, 0) > DICTIONARY_LIMIT]
+            state["tables"] = _dictionary_tables(freq, large, spec)
+            for c in large:
+                state["mode"][c] = state["tables"][c]["mode"]
+                state["codes"][c] = {}
+            rows = freq.where(~F.col("column").isin(*large)).collect()
         by_col: dict[str, list] = {c: [] for c in spec.categorical}
         for r in rows:
             by_col[r["column"]].append((r["value"], r["num"], r["n"]))
         for c in spec.categorical:
+            if c in state.get("tables", {}):
+                continue
             values = by_col[c]
             if not values:
                 state["mode"][c] = None
@@ -158,11 +166,34 @@ def fit_statistics(df: DataFrame, spec: FeatureSpec) -> dict:
     return state
 
 
-# Categories per preparation held as literals in the plan; dictionaries are
-# metadata-sized (distinct categories, not rows), and this bound is checked.
+# Categories of one column held as literals in the plan.  Larger dictionaries
+# are numbered in Spark, stored as tables and applied with a join.
 DICTIONARY_LIMIT = 200_000
 
 
+def _dictionary_tables(freq: DataFrame, columns: list[str], spec: FeatureSpec) -> dict:
+    """Number the values of high-cardinality columns in Spark and store each dictionary as a table.
+
+    Returns, per column, the stored path and the mode (most frequent value, ties
+    to the smallest).  Numbering uses the distributed row numbering, so no task
+    holds a whole dictionary.
+    """
+    from tabsight.operators.ordered import row_numbers
+    from tabsight.session import job_dir
+
+    spark = freq.sparkSession
+    out = {}
+    for c in columns:
+        part = freq.where(F.col("column") == c).select("value", "num", "n")
+        order = ["num", "value"] if c in spec.numeric_categorical else ["value"]
+        numbered = row_numbers(part, order_by=order, name="__code")
+        path = f"{job_dir(spark, 'category_codes', c, fresh=True)}/codes"
+        numbered.select("value", (F.col("__code") - 1).cast("double").alias("code")).write.parquet(path)
+        best = part.agg(F.min_by("value", F.struct((-F.col("n")).alias("k"), "num", "value")).alias("mode")).first()
+        out[c] = {"path": path, "mode": best["mode"]}
+    return out
+
+
 class _PrepParams(Params):
     spec_json = Param(Params._dummy(), "spec_json", "feature spec as JSON", typeConverter=TypeConverters.toString)
     output_col = Param(Params._dummy(), "output_col", "name of the features column", typeConverter=TypeConverters.toString)
@@ -233,9 +264,28 @@ class PreparedModel(Model, _PrepParams, DefaultParamsReadable, DefaultParamsWrit
             return F.lit(0.0)
         return (filled - F.lit(mean)) / F.lit(std)
 
+    def with_codes(self, dataset: DataFrame) -> DataFrame:
+        """Attach the codes of high-cardinality columns (joined from their stored dictionaries).
+
+        Returns ``dataset`` unchanged when every dictionary is small enough to be
+        held in the plan, which is the usual case.
+        """
+        tables = self.state.get("tables", {})
+        out = dataset
+        for c, info in tables.items():
+            if f"__code_{c}" in out.columns:
+                continue
+            codes = out.sparkSession.read.parquet(info["path"]).select(
+                F.col("value").alias(f"__key_{c}"), F.col("code").alias(f"__code_{c}"))
+            keyed = out.withColumn(f"__key_{c}", F.coalesce(category_text(c, self.spec), F.lit(info["mode"])))
+            out = keyed.join(codes, f"__key_{c}", "left").drop(f"__key_{c}")
+        return out
+
     def code_expr(self, c: str) -> Column:
         """Category number of a categorical column (mode fill, -1 when unseen)."""
         st = self.state
+        if c in st.get("tables", {}):
+            return F.coalesce(F.col(f"__code_{c}"), F.lit(-1.0))
         codes = st["codes"].get(c, {})
         mode = st["mode"].get(c)
         value = F.coalesce(category_text(c, self.spec), F.lit(mode))
@@ -255,4 +305,6 @@ class PreparedModel(Model, _PrepParams, DefaultParamsReadable, DefaultParamsWrit
 
         out = self.getOrDefault(self.output_col)
         arr = F.array(*self.feature_exprs())
-        return dataset.withColumn(out + "_array", arr).withColumn(out, array_to_vector(F.col(out + "_array")))
+        coded = self.with_codes(dataset)
+        extra = [c for c in coded.columns if c.startswith("__code_") and c not in dataset.columns]
+        return coded.withColumn(out + "_array", arr).withColumn(out, array_to_vector(F.col(out + "_array"))).drop(*extra)

@@ -105,7 +105,7 @@ def linear_effects(df: DataFrame, fit, scenarios: Sequence[Scenario], revenue: C
     for c in changed_cols:
         base_cols.append(raw_scaled_value(c, spec).alias(f"__x_{c}"))
         base_cols.append(fit.prep.scaled_expr(c).alias(f"__z_{c}"))
-    base = df.select(*base_cols)
+    base = fit.prep.with_codes(df).select(*base_cols)
     results = []
     for start in range(0, len(scenarios), SCENARIO_BATCH):
         batch = scenarios[start:start + SCENARIO_BATCH]

@@ -314,7 +314,7 @@ def logistic_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def batch_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Class-1 probability of every subscriber row under the churn model."""
     fit = churn_model(spark, tables_dir)
-    return subscribers(spark, tables_dir).select(KEY, fit.score().alias("probability"))
+    return fit.prep.with_codes(subscribers(spark, tables_dir)).select(KEY, fit.score().alias("probability"))
 
 
 def _importance_rows(spark: SparkSession, tables_dir: str) -> list[tuple[str, float, int]]:
@@ -337,7 +337,7 @@ def top_drivers(spark: SparkSession, tables_dir: str, k: int = 8) -> DataFrame:
 def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training-set ROC AUC of the churn model per plan type and overall."""
     fit = churn_model(spark, tables_dir)
-    scored = labelled(subscribers(spark, tables_dir), TARGET).select(
+    scored = fit.prep.with_codes(labelled(subscribers(spark, tables_dir), TARGET)).select(
         F.col("plan_type").alias("group"), fit.score().alias("score"), F.col(LABEL))
     both = scored.unionByName(scored.withColumn("group", F.lit("ALL"))).withColumn(
         "__is_all", F.col("group") == "ALL")

@@ -165,3 +165,18 @@ def test_strategy_scores_example(spark):
     ).select(*W.strategy_columns()).first()
     assert (row["estimated_cost"], row["roi_pct"], row["risk"], row["composite_score"]) == (25000.0, 20.0, "Low", 71.0)
     assert row["name"] == "Increase x by 10%" and row["beneficial"] is True
+
+
+def test_large_dictionaries_are_joined_with_the_same_codes(spark, monkeypatch):
+    import tabsight.operators.features as feat
+
+    df = _synthetic(spark)
+    held = Preparation.of(SPEC).fit(df)
+    monkeypatch.setattr(feat, "DICTIONARY_LIMIT", 2)
+    joined = Preparation.of(SPEC).fit(df)
+    assert "plan" in joined.state["tables"]
+    a = sorted((r["k"], tuple(r["features_array"])) for r in held.transform(df).select("k", "features_array").collect())
+    b = sorted((r["k"], tuple(r["features_array"])) for r in joined.transform(df).select("k", "features_array").collect())
+    assert a == b
+    unseen = spark.createDataFrame([(1, 50.0, 3.0, "Gold", "Y")], "k bigint, x1 double, x2 double, plan string, flag string")
+    assert joined.transform(unseen).select("features_array").first()[0][-1] == -1.0
