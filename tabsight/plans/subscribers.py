@@ -22,6 +22,7 @@ from tabsight.operators import whatif as W
 from tabsight.operators.evaluate import auc_by_group
 from tabsight.operators.features import FeatureSpec, Preparation
 from tabsight.operators.folds import assign_folds
+from tabsight.operators.ordered import row_numbers
 from tabsight.operators.models import (
     LABEL, classification_candidates, fit_candidate, fit_logistic, fold_scores, labelled, logistic_learner, out_of_fold,
     training_frame,
@@ -239,8 +240,8 @@ def encode_label(spark: SparkSession, tables_dir: str, label: str = "plan_type")
     """Classes of a text label numbered in byte order, with row counts."""
     df = subscribers(spark, tables_dir)
     counts = df.where(F.col(label).isNotNull()).groupBy(F.col(label).alias("label_value")).agg(F.count(F.lit(1)).alias("n"))
-    w = Window.orderBy("label_value")  # one row per class
-    return counts.select("label_value", (F.row_number().over(w) - 1).cast("int").alias("code"), "n")
+    numbered = row_numbers(counts, order_by=["label_value"], name="__code")
+    return numbered.select("label_value", (F.col("__code") - 1).cast("int").alias("code"), "n")
 
 
 def impute_median(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,6 @@ run again after a stop.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import uuid
 from concurrent.futures import ThreadPoolExecutor
@@ -126,12 +125,12 @@ def _unique_names(names: list[str]) -> list[str]:
     return out
 
 
-def _done(spark: SparkSession, manifest: str) -> set[int]:
+def _written(spark: SparkSession, manifest: str) -> DataFrame:
+    """Upload ids already named in the manifest (empty before the first run)."""
     try:
-        entries = spark.read.parquet(f"{manifest}/*")
-        return {r["upload_id"] for r in entries.select("upload_id").distinct().collect()}
+        return spark.read.parquet(f"{manifest}/*").select("upload_id").distinct()
     except AnalysisException:
-        return set()
+        return spark.createDataFrame([], "upload_id bigint")
 
 
 def upload_intake(spark: SparkSession, tables_dir: str, parallelism: int = 4) -> DataFrame:
@@ -167,33 +166,40 @@ def upload_intake(spark: SparkSession, tables_dir: str, parallelism: int = 4) ->
     )
 
     manifest = f"{root}/manifest"
-    done = _done(spark, manifest)
-    layout: dict[int, dict[int, str]] = {}
-    for r in types.select("upload_id", "col_ordinal", "spark_type").collect():
-        layout.setdefault(r["upload_id"], {})[r["col_ordinal"]] = r["spark_type"]
-    names = {r["upload_id"]: r["names"] for r in headers.select("upload_id", "names").collect()}
-    groups: dict[tuple, list[int]] = {}
-    for upload_id in sorted(u for u in names if u not in done):
-        cols = _unique_names(list(names[upload_id]))
-        kinds = layout.get(upload_id, {})
-        groups.setdefault(tuple((c, kinds.get(i + 1, "string")) for i, c in enumerate(cols)), []).append(upload_id)
-
-    def write_group(item: tuple[tuple, list[int]]) -> None:
-        signature, members = item
-        tag = hashlib.sha1(repr(signature).encode()).hexdigest()[:12]
+    # Each upload's layout (header names and inferred types, in order) as one
+    # value; only the distinct layouts reach the driver, never per-upload rows.
+    layouts = (
+        headers.select("upload_id", F.posexplode("names").alias("pos", "col_name"))
+        .join(types.select("upload_id", (F.col("col_ordinal") - 1).alias("pos"), "spark_type"), ["upload_id", "pos"], "left")
+        .groupBy("upload_id")
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "col_name", F.coalesce("spark_type", F.lit("string")).alias("t"))))
+             .alias("cols"))
+        .withColumn("layout", F.sha1(F.to_json("cols")).substr(1, 12))
+    )
+    pending = layouts.join(_written(spark, manifest), "upload_id", "left_anti").cache()
+    distinct_layouts = {r["layout"]: [(c["col_name"], c["t"]) for c in r["cols"]]
+                        for r in pending.dropDuplicates(["layout"]).select("layout", "cols").collect()}
+
+    def write_layout(item: tuple[str, list[tuple[str, str]]]) -> None:
+        tag, columns = item
+        names = _unique_names([n for n, _ in columns])
         path = f"{root}/tables/layout={tag}/attempt={run}"
-        rows = good.where(F.col("upload_id").isin(*members))
+        members = pending.where(F.col("layout") == tag).select("upload_id")
+        rows = good.join(members, "upload_id", "left_semi")
         typed = rows.select("upload_id", "line_no", *[
             C.typed_column(C.missing_to_null(F.col("fields")[i]), kind).alias(name)
-            for i, (name, kind) in enumerate(signature)])
+            for i, (name, (_, kind)) in enumerate(zip(names, columns))])
         typed.write.mode("errorifexists").partitionBy("upload_id").parquet(path)
-        entries = spark.createDataFrame([(u, f"{path}/upload_id={u}") for u in members], "upload_id bigint, path string")
+        entries = members.select("upload_id", F.concat(F.lit(f"{path}/upload_id="), F.col("upload_id").cast("string")).alias("path"))
         entries.write.mode("errorifexists").parquet(f"{manifest}/layout-{tag}-{run}")
 
-    # One job per distinct layout (header names and types), not per upload.
+    # One job per distinct layout, not per upload.
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        list(pool.map(write_group, groups.items()))
+        list(pool.map(write_layout, distinct_layouts.items()))
+    pending.unpersist()
     parts["bad"].write.mode("errorifexists").parquet(f"{root}/quarantine/run={run}")
     summary.write.mode("errorifexists").parquet(f"{root}/summary/run={run}")
+    headers.unpersist()
+    types.unpersist()
     return spark.read.parquet(f"{root}/summary/run={run}").orderBy("upload_id")
 
