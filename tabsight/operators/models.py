@@ -301,7 +301,7 @@ def out_of_fold(
     candidates: Sequence[Candidate],
     k: int = 5,
     keep: Sequence[str] = (),
-    parallelism: int = 16,
+    parallelism: int = 5,
 ) -> tuple[DataFrame, list[dict]]:
     """Fit every candidate on each fold's complement and score the fold.
 
@@ -310,8 +310,7 @@ def out_of_fold(
     candidate and fold (failed fits are reported, not dropped silently).
     """
     ensure_checkpointing(folded.sparkSession)
-    jobs = [(c, f) for c in candidates for f in range(k)]
-    workers = max(1, min(parallelism, len(jobs)))
+    workers = max(1, min(parallelism, k))
     share = max(1, folded.sparkSession.sparkContext.defaultParallelism // workers)
 
     def run(job):
@@ -328,8 +327,20 @@ def out_of_fold(
             F.lit(cand.name).alias("candidate"), F.col("fold"), *keep, LABEL, "score").checkpoint(eager=True)
         return cand, fold, pred, fitted.n_rows, None
 
-    with ThreadPoolExecutor(max_workers=workers) as pool:
-        results = list(pool.map(run, jobs))
+    # Learners that issue many short jobs (linear models, boosting) share the
+    # cores with each other; forests, whose tasks are long and CPU-bound, run
+    # afterwards on their own so the short jobs never wait behind them.
+    short = [c for c in candidates if "forest" not in c.name]
+    long = [c for c in candidates if "forest" in c.name]
+    results = []
+    for group in (short, long):
+        jobs = [(c, f) for c in group for f in range(k)]
+        if not jobs:
+            continue
+        with ThreadPoolExecutor(max_workers=max(1, min(len(jobs), 2 * workers))) as pool:
+            results.extend(pool.map(run, jobs))
+    order = {c.name: i for i, c in enumerate(candidates)}
+    results.sort(key=lambda r: (order[r[0].name], r[1]))
     preds = [r[2] for r in results if r[2] is not None]
     status = [{"candidate": r[0].name, "fold": r[1], "n_train": r[3], "error": r[4]} for r in results]
     if not preds:
