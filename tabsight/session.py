@@ -30,15 +30,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def use_checkpoint_dir(spark: SparkSession, path: str) -> str:
-    """Set the checkpoint folder only when the session has none, then return it."""
+    """Use ``path`` for checkpoints only when the session names no folder; return the folder in use."""
     current = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if current:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(current)
         return current
-    spark.conf.set("spark.checkpoint.dir", path)
+    # spark.checkpoint.dir is a core setting fixed at start-up; the context's
+    # checkpoint folder is the runtime equivalent.
     spark.sparkContext.setCheckpointDir(path)
-    return path
+    return spark.sparkContext.getCheckpointDir()
 
 
 def ensure_checkpointing(spark: SparkSession) -> str:
