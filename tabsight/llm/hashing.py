@@ -21,11 +21,13 @@ _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
 
 class Words(NamedTuple):
-    """Hashes of all words in order, where each text's words begin (one more entry than texts), and word endings."""
+    """All words in order: their hashes, the index of each text's first word (one more entry than texts), last bytes, and
+    where words begin in the texts joined by single bytes."""
 
     hashes: np.ndarray
     first: np.ndarray
     endings: np.ndarray
+    begins: np.ndarray
 
     def counts(self) -> np.ndarray:
         return np.diff(self.first)
@@ -64,7 +66,7 @@ class WordHasher:
             found.append(self._block(data[at:end], at))
             at = end
         begins, hashes, endings = (np.concatenate(x) for x in zip(*found, strict=True))
-        return Words(hashes, np.searchsorted(begins, starts), endings)
+        return Words(hashes, np.searchsorted(begins, starts), endings, begins)
 
     def _block(self, data: bytes, at: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if len(data) >= len(self.up):

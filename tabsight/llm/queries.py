@@ -5,9 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabsight.llm.decontaminate import contamination
 from tabsight.llm.line_dedup import create_index, drop_shared_lines
 from tabsight.llm.minmax_dedup import near_duplicates
-from tabsight.llm.tables import table
+from tabsight.llm.packing import pack, token_pieces
+from tabsight.llm.quality import fit_quality, quality_score
+from tabsight.llm.tables import fold, table
+
+#: Documents that score lower count as poor.
+KEEP_SCORE = 0.3
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -20,3 +26,27 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     docs = table(spark, folder, "documents").select("doc_id", "text")
     left = drop_shared_lines(docs, create_index(docs))
     return left.select("doc_id", "n_lines", "n_dropped", F.sha2(F.col("text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document occurs in benchmark items, by runs of ten words."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    found = contamination(docs, table(spark, folder, "benchmark"))
+    names = F.array_sort(F.transform("item_ids", lambda i: i.cast("string")))
+    return found.select(
+        "doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"), F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join(names, ",").cast("binary"), 256).alias("items_sha256"), (F.size("hits") > 0).alias("contaminated"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in token sequences of 1,024 ids."""
+    return pack(token_pieces(table(spark, folder, "documents")))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality scores of all documents; a fifth of the labels is held out of training."""
+    docs = table(spark, folder, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", 5) == 0
+    labels = table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(fit_quality(docs, labels)).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= KEEP_SCORE).cast("int"))
