@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsight.llm.tables import stored
 
+#: A bucket's members are compared in blocks of about so many.
+BLOCK_MEMBERS = 1_000
+
 
 def _state(edges: DataFrame) -> tuple[int, int]:
     row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
@@ -45,41 +50,100 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def shared_buckets(members: DataFrame) -> DataFrame:
-    """The rows of ``members`` (bucket, id) whose bucket holds at least two ids."""
+    """The rows of ``members`` (bucket, id, size) whose bucket holds at least two ids."""
     shared = members.groupBy("bucket").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi")
-    return stored(members.join(shared.select("bucket"), "bucket").select("bucket", "id"), "buckets")
+    return stored(members.join(shared.select("bucket"), "bucket").select("bucket", "id", "size"), "buckets")
+
+
+def similarities(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets (id, items: bytes of sorted 64-bit numbers) have a Jaccard similarity of percent / 100."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = []
+            for x, y in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
+                one, two = (np.frombuffer(v.as_py(), dtype=np.uint64) for v in (x, y))
+                both = len(np.intersect1d(one, two, assume_unique=True))
+                keep.append(100 * both >= percent * (len(one) + len(two) - both))
+            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+
+    one, two = (sets.select(F.col("id").alias(k), F.col("items").alias(f"set_{k}")) for k in "ab")
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "set_a", "set_b").mapInArrow(run, "a long, b long")
+
+
+def _links_of_strays(ids: np.ndarray, components: np.ndarray, stray: np.ndarray, sets: list[np.ndarray],
+                     percent: int) -> Iterator[tuple[int, int]]:
+    """Links between the stray members of a block and all others: one for each component that a stray is linked to."""
+    sizes = np.array([len(s) for s in sets])
+    items = np.concatenate(sets)
+    order = np.argsort(items, kind="stable")
+    items, owner = items[order], np.repeat(np.arange(len(sets)), sizes)[order]
+    for i in np.flatnonzero(stray):
+        begin, end = (np.searchsorted(items, sets[i], side=side) for side in ("left", "right"))
+        n = end - begin
+        places = np.arange(n.sum()) + np.repeat(begin - (np.cumsum(n) - n), n)
+        both = np.bincount(owner[places], minlength=len(sets))
+        near = np.flatnonzero((100 * both >= percent * (sizes + sizes[i] - both)) & (components != components[i]))
+        for k in np.unique(components[near], return_index=True)[1]:
+            yield int(ids[i]), int(ids[near[k]])
+
+
+def stray_links(members: DataFrame, sets: DataFrame, percent: int, block: int = BLOCK_MEMBERS) -> DataFrame:
+    """Links (a, b) between members (bucket, id, component) of the same bucket that aren't connected yet.
+
+    In each bucket the members of the smallest component are dealt out to blocks,
+    and the stray ones are copied to each block, where they are compared with all
+    members at once.  Only the links found leave a task.
+    """
+    n = members.groupBy("bucket").agg(
+        F.min("component").alias("main"), F.max("component").alias("last"), F.count(F.lit(1)).alias("n")).where("main < last")
+    blocks = F.ceil(F.col("n") / block).cast("int")
+    stray = F.col("component") != F.col("main")
+    own = F.when(stray, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.pmod(F.xxhash64("id"), blocks).cast("int")))
+    rows = members.join(n, "bucket").select("bucket", "id", "component", stray.alias("stray"), own.alias("own"))
+    rows = stored(rows, "strays").join(sets, "id").select("bucket", F.explode("own").alias("block"), "id", "component", "stray", "items")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, held = None, []
+
+        def links() -> pa.RecordBatch:
+            found: list[tuple[int, int]] = []
+            if any(row[2] for row in held):
+                ids, components, strays, items = zip(*held, strict=True)
+                found = list(_links_of_strays(np.array(ids), np.array(components), np.array(strays),
+                                              [np.frombuffer(x, dtype=np.uint64) for x in items], percent))
+            a, b = zip(*found, strict=True) if found else ((), ())
+            return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+        for batch in batches:
+            for bucket, part, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if (bucket, part) != key:
+                    if held:
+                        yield links()
+                    key, held = (bucket, part), []
+                held.append(row)
+        if held:
+            yield links()
+
+    together = rows.repartition("bucket", "block").sortWithinPartitions("bucket", "block")
+    return together.mapInArrow(run, "a long, b long")
 
 
-def link_buckets(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """(id, component) of the ids that confirmed links join, where candidates are ids that share a bucket.
+def link_buckets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(id, component) of sets joined by links: pairs in a shared bucket with a Jaccard similarity of percent / 100.
 
-    ``members`` has (bucket, id), as ``shared_buckets`` returns it.  ``confirm`` takes candidate pairs (a, b) and
-    returns those that are linked.  Comparing all pairs of a large bucket would
-    grow with its square, so each round compares only a few pivots with the
-    bucket's other members, and only where they aren't known to be connected
-    yet.  A compared pivot leaves the bucket; a bucket whose members are all
-    connected is done.  The number of pivots doubles each round.  No pair of
-    unconnected members is left out, so the components are those of all
-    candidate pairs.
+    ``members`` has (bucket, id, size of its set), as ``shared_buckets`` returns
+    it, and ``sets`` (id, items).  Comparing all pairs of a large bucket would
+    grow with its square.  So every bucket's smallest id is compared with its other
+    members first, which connects most of those that belong together; then
+    only the members that stayed apart from it are compared with the rest.
     """
-    live = members.withColumn("component", F.col("id"))
-    links, found, slots = None, None, 1
-    while not live.isEmpty():
-        slot = F.pmod(F.xxhash64("id", F.lit(slots)), F.lit(slots))
-        pivots = live.groupBy("bucket", slot.alias("slot")).agg(F.min(F.struct("id", "component")).alias("p"))
-        pivots = pivots.select("bucket", F.col("p.id").alias("pivot"), F.col("p.component").alias("root"))
-        pairs = live.join(pivots, "bucket").where("id <> pivot and component <> root").select(
-            F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
-        new = stored(confirm(pairs), "links")
-        links = new if links is None else links.unionByName(new)
-        found = stored(connected_components(links), "components")
-        rest = live.select("bucket", "id").join(
-            pivots.select("bucket", F.col("pivot").alias("id")), ["bucket", "id"], "left_anti")
-        rest = rest.join(found, "id", "left").select(
-            "bucket", "id", F.coalesce("component", "id").alias("component"))
-        apart = rest.groupBy("bucket").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).where("lo < hi")
-        live = stored(rest.join(apart.select("bucket"), "bucket").select("bucket", "id", "component"), "buckets")
-        slots *= 2
-    if found is None:
-        return live.select("id", "component")
-    return found
+    pivots = members.groupBy("bucket").agg(F.min(F.struct("id", "size")).alias("p")).select(
+        "bucket", F.col("p.id").alias("a"), F.col("p.size").alias("size_a"))
+    near = F.least("size", "size_a") * 100 >= F.greatest("size", "size_a") * percent
+    pairs = members.join(pivots, "bucket").where((F.col("id") != F.col("a")) & near).select("a", F.col("id").alias("b"))
+    links = stored(similarities(stored(pairs.distinct(), "pairs"), sets, percent), "links")
+    found = stored(connected_components(links), "components")
+    placed = members.join(found, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+    more = stored(stray_links(placed, sets, percent), "links")
+    return connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))

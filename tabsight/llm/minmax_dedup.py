@@ -94,30 +94,7 @@ def sketch(docs: DataFrame, size: int, bands: int = BANDS, rows: int = ROWS) ->
 
 def full_sets(docs: DataFrame, size: int) -> DataFrame:
     """The sorted hashed shingles of every document, as the bytes of 64-bit numbers."""
-    return _by_set(docs, size, lambda sets: [
-        pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary()),
-    ], "doc_id long, n_shingles long, shingles binary")
-
-
-def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) whose full sets have 100 * intersection >= percent * union."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
-                one, two = (np.frombuffer(v.as_py(), dtype=np.uint64) for v in (x, y))
-                both = len(np.intersect1d(one, two, assume_unique=True))
-                keep.append(100 * both >= percent * (len(one) + len(two) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-    one = sets.select(F.col("doc_id").alias("a"), F.col("n_shingles").alias("n_a"), F.col("shingles").alias("set_a"))
-    two = sets.select(F.col("doc_id").alias("b"), F.col("n_shingles").alias("n_b"), F.col("shingles").alias("set_b"))
-    near = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    sized = pairs.join(one.drop("set_a"), "a").join(two.drop("set_b"), "b").where(near).select("a", "b")
-    sized = stored(sized.distinct(), "pairs")
-    return sized.join(one, "a").join(two, "b").select("a", "b", "set_a", "set_b").mapInArrow(
-        run, "a long, b long").distinct()
+    return _by_set(docs, size, lambda sets: [pa.array([s.tobytes() for s in sets], pa.binary())], "id long, items binary")
 
 
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -132,12 +109,12 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     """
     sketches = stored(sketch(docs, size), "sketches")
     filled = sketches.where("n_shingles > 0 and doc_id is not null")
-    copies = stored(filled.groupBy("fp_a", "fp_b").agg(F.min(F.struct("doc_id", "bands")).alias("first")), "copies")
-    members = copies.select(F.col("first.doc_id").alias("id"), F.posexplode("first.bands").alias("band", "key"))
-    members = shared_buckets(members.select(F.xxhash64("band", "key").alias("bucket"), "id").distinct())
+    copies = stored(filled.groupBy("fp_a", "fp_b").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("first")), "copies")
+    members = copies.select(F.col("first.doc_id").alias("id"), F.col("first.n_shingles").alias("size"), F.posexplode("first.bands").alias("band", "key"))
+    members = shared_buckets(members.select(F.xxhash64("band", "key").alias("bucket"), "id", "size"))
     compared = members.select(F.col("id").alias("doc_id")).distinct()
     sets = stored(full_sets(docs.select("doc_id", "text").join(compared, "doc_id"), size), "sets")
-    found = link_buckets(members, lambda pairs: similar(pairs, sets, percent))
+    found = link_buckets(members, sets, percent)
     firsts = copies.select("fp_a", "fp_b", F.col("first.doc_id").alias("id")).join(found, "id", "left").select(
         "fp_a", "fp_b", F.coalesce("component", "id").alias("component"))
     groups = filled.join(firsts, ["fp_a", "fp_b"]).groupBy("doc_id").agg(F.min("component").alias("component_id"))
