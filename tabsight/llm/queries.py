@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsight.llm.decontaminate import contamination
+from tabsight.llm.hidden_markov import score_texts
 from tabsight.llm.line_dedup import create_index, drop_shared_lines
 from tabsight.llm.minmax_dedup import near_duplicates
 from tabsight.llm.packing import pack, token_pieces
@@ -50,3 +51,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     labels = table(spark, folder, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
     scored = docs.select("doc_id", held_out.alias("held_out"), quality_score(fit_quality(docs, labels)).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= KEEP_SCORE).cast("int"))
+
+
+def hidden_markov_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Language-model scores of all documents, a fifth of which the model doesn't learn from."""
+    held_out = fold("doc_id", 5) == 1
+    scored = score_texts(table(spark, folder, "documents").select("doc_id", "text", (~held_out).alias("learn")))
+    return scored.select("doc_id", (~F.col("learn")).alias("held_out"), *scored.columns[2:])
