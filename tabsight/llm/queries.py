@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tabsight.llm.decontaminate import contamination
 from tabsight.llm.hidden_markov import score_texts
+from tabsight.llm.language import fit_language, identify
 from tabsight.llm.line_dedup import create_index, drop_shared_lines
 from tabsight.llm.minmax_dedup import near_duplicates
 from tabsight.llm.packing import pack, token_pieces
@@ -58,3 +59,12 @@ def hidden_markov_scores(spark: SparkSession, folder: str) -> DataFrame:
     held_out = fold("doc_id", 5) == 1
     scored = score_texts(table(spark, folder, "documents").select("doc_id", "text", (~held_out).alias("learn")))
     return scored.select("doc_id", (~F.col("learn")).alias("held_out"), *scored.columns[2:])
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Languages of all documents; a third is held out of training."""
+    docs = table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = fold("doc_id", 3) == 1
+    found = identify(docs.select("doc_id", "text"), fit_language(docs.where(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"),
+                        F.col("lang_accepted").alias("accepted"))
