@@ -12,7 +12,10 @@ from tabsight.llm.line_dedup import create_index, drop_shared_lines
 from tabsight.llm.minmax_dedup import near_duplicates
 from tabsight.llm.packing import pack, token_pieces
 from tabsight.llm.quality import fit_quality, quality_score
-from tabsight.llm.tables import fold, table
+from tabsight.llm.tables import fold, stored, table
+from tabsight.llm.token_totals import commit, count_tokens, deleted, inserted, totals
+from tabsight.llm.vector_dedup import near_vectors
+from tabsight.session import job_dir
 
 #: Documents that score lower count as poor.
 KEEP_SCORE = 0.3
@@ -68,3 +71,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     found = identify(docs.select("doc_id", "text"), fit_language(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"),
                         F.col("lang_accepted").alias("accepted"))
+
+
+def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors of equal label with a cosine of at least 0.98."""
+    return near_vectors(table(spark, folder, "embeddings"))
+
+
+def distinct_text_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Token totals of distinct texts: all documents are counted in, then all but the first copy of each text out."""
+    counts = stored(count_tokens(table(spark, folder, "documents")), "token-counts")
+    firsts = counts.groupBy("text_hash").agg(F.min("doc_id").alias("first_id"))
+    copies = counts.join(firsts, "text_hash").where("doc_id <> first_id")
+    state = job_dir(spark, "llm/token-totals", fresh=True)
+    commit(state, "arrivals", inserted(counts))
+    commit(state, "copies", deleted(copies))
+    return totals(spark, state)
