@@ -71,79 +71,92 @@ def similarities(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").select("a", "b", "set_a", "set_b").mapInArrow(run, "a long, b long")
 
 
-def _links_of_strays(ids: np.ndarray, components: np.ndarray, stray: np.ndarray, sets: list[np.ndarray],
-                     percent: int) -> Iterator[tuple[int, int]]:
-    """Links between the stray members of a block and all others: one for each component that a stray is linked to."""
-    sizes = np.array([len(s) for s in sets])
+def _block_links(rows: list[tuple], percent: int) -> Iterator[tuple[int, int]]:
+    """Links between the strays and the members of a block (id, component, stray, items): one for each stray and component."""
+    members, strays = ([r for r in rows if r[2] == k] for k in (False, True))
+    if not members or not strays:
+        return
+    sets = [np.frombuffer(r[3], dtype=np.uint64) for r in members]
+    sizes, components = np.array([len(s) for s in sets]), np.array([r[1] for r in members])
     items = np.concatenate(sets)
     order = np.argsort(items, kind="stable")
-    items, owner = items[order], np.repeat(np.arange(len(sets)), sizes)[order]
-    for i in np.flatnonzero(stray):
-        begin, end = (np.searchsorted(items, sets[i], side=side) for side in ("left", "right"))
+    items, owner = items[order], np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order]
+    for stray, component, _, own in strays:
+        own = np.frombuffer(own, dtype=np.uint64)
+        begin, end = (np.searchsorted(items, own, side=side) for side in ("left", "right"))
         n = end - begin
         places = np.arange(n.sum()) + np.repeat(begin - (np.cumsum(n) - n), n)
         both = np.bincount(owner[places], minlength=len(sets))
-        near = np.flatnonzero((100 * both >= percent * (sizes + sizes[i] - both)) & (components != components[i]))
+        near = np.flatnonzero((100 * both >= percent * (sizes + len(own) - both)) & (components != component))
         for k in np.unique(components[near], return_index=True)[1]:
-            yield int(ids[i]), int(ids[near[k]])
+            yield stray, members[near[k]][0]
 
 
 def stray_links(members: DataFrame, sets: DataFrame, percent: int, block: int = BLOCK_MEMBERS) -> DataFrame:
     """Links (a, b) between members (bucket, id, component) of the same bucket that aren't connected yet.
 
-    In each bucket the members of the smallest component are dealt out to blocks,
-    and the stray ones are copied to each block, where they are compared with all
-    members at once.  Only the links found leave a task.
+    Only members outside a bucket's largest component, its strays, need comparing.
+    Strays and members are dealt out to blocks; each block of strays meets each
+    block of members in one place, and only the links found leave it.
     """
-    n = members.groupBy("bucket").agg(
-        F.min("component").alias("main"), F.max("component").alias("last"), F.count(F.lit(1)).alias("n")).where("main < last")
-    blocks = F.ceil(F.col("n") / block).cast("int")
-    stray = F.col("component") != F.col("main")
-    own = F.when(stray, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(F.pmod(F.xxhash64("id"), blocks).cast("int")))
-    rows = members.join(n, "bucket").select("bucket", "id", "component", stray.alias("stray"), own.alias("own"))
-    rows = stored(rows, "strays").join(sets, "id").select("bucket", F.explode("own").alias("block"), "id", "component", "stray", "items")
+    sizes = members.groupBy("bucket", "component").agg(F.count(F.lit(1)).alias("n"))
+    main = sizes.groupBy("bucket").agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n")).where("main.n < n")
+    placed = members.join(main, "bucket").select(
+        "bucket", "id", "component", (F.col("component") != F.col("main.component")).alias("stray"),
+        F.ceil(F.col("n") / block).cast("int").alias("parts"), F.ceil((F.col("n") - F.col("main.n")) / block).cast("int").alias("stray_parts"))
+    every = lambda n: F.sequence(F.lit(0), F.col(n) - 1)
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    as_member = F.transform(every("stray_parts"), lambda s: F.struct(s.alias("s"), own("parts").alias("m"), F.lit(False).alias("stray")))
+    as_stray = F.transform(every("parts"), lambda m: F.struct(own("stray_parts").alias("s"), m.alias("m"), F.lit(True).alias("stray")))
+    places = F.when(F.col("stray"), F.concat(as_member, as_stray)).otherwise(as_member)
+    rows = stored(placed.select("bucket", "id", "component", places.alias("places")), "strays")
+    rows = rows.join(sets, "id").select("bucket", F.explode("places").alias("at"), "id", "component", "items")
+    rows = rows.select("bucket", "at.s", "at.m", "id", "component", "at.stray", "items")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, held = None, []
 
         def links() -> pa.RecordBatch:
-            found: list[tuple[int, int]] = []
-            if any(row[2] for row in held):
-                ids, components, strays, items = zip(*held, strict=True)
-                found = list(_links_of_strays(np.array(ids), np.array(components), np.array(strays),
-                                              [np.frombuffer(x, dtype=np.uint64) for x in items], percent))
-            a, b = zip(*found, strict=True) if found else ((), ())
+            a, b = zip(*found, strict=True) if (found := list(_block_links(held, percent))) else ((), ())
             return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
         for batch in batches:
-            for bucket, part, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if (bucket, part) != key:
-                    if held:
-                        yield links()
-                    key, held = (bucket, part), []
-                held.append(row)
+            for k in range(0, batch.num_rows, 500):
+                for bucket, s, m, *row in zip(*(c.to_pylist() for c in batch.slice(k, 500).columns), strict=True):
+                    if (bucket, s, m) != key:
+                        if held:
+                            yield links()
+                        key, held = (bucket, s, m), []
+                    held.append(row)
         if held:
             yield links()
 
-    together = rows.repartition("bucket", "block").sortWithinPartitions("bucket", "block")
+    together = rows.repartition("bucket", "s", "m").sortWithinPartitions("bucket", "s", "m")
     return together.mapInArrow(run, "a long, b long")
 
 
-def link_buckets(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def link_buckets(members: DataFrame, sets: DataFrame, percent: int, rounds: int = 2) -> DataFrame:
     """(id, component) of sets joined by links: pairs in a shared bucket with a Jaccard similarity of percent / 100.
 
     ``members`` has (bucket, id, size of its set), as ``shared_buckets`` returns
     it, and ``sets`` (id, items).  Comparing all pairs of a large bucket would
-    grow with its square.  So every bucket's smallest id is compared with its other
-    members first, which connects most of those that belong together; then
-    only the members that stayed apart from it are compared with the rest.
+    grow with its square.  So in each of a few rounds one member of every bucket is
+    compared with the others, which connects most of those that belong together;
+    then only the members outside the largest component are compared with the rest.
     """
-    pivots = members.groupBy("bucket").agg(F.min(F.struct("id", "size")).alias("p")).select(
-        "bucket", F.col("p.id").alias("a"), F.col("p.size").alias("size_a"))
-    near = F.least("size", "size_a") * 100 >= F.greatest("size", "size_a") * percent
-    pairs = members.join(pivots, "bucket").where((F.col("id") != F.col("a")) & near).select("a", F.col("id").alias("b"))
-    links = stored(similarities(stored(pairs.distinct(), "pairs"), sets, percent), "links")
-    found = stored(connected_components(links), "components")
-    placed = members.join(found, "id", "left").select("bucket", "id", F.coalesce("component", "id").alias("component"))
+    found, links = None, None
+    placed = members.withColumn("component", F.col("id"))
+    for k in range(rounds):
+        order = F.xxhash64("id", F.lit(k)) if k else F.col("id")
+        pivots = placed.groupBy("bucket").agg(F.min(F.struct(order.alias("order"), "id", "size", "component")).alias("p")).select(
+            "bucket", *[F.col(f"p.{c}").alias(f"pivot_{c}") for c in ("id", "size", "component")])
+        near = F.least("size", "pivot_size") * 100 >= F.greatest("size", "pivot_size") * percent
+        pairs = placed.join(pivots, "bucket").where(near & (F.col("component") != F.col("pivot_component"))).select(
+            F.least("id", "pivot_id").alias("a"), F.greatest("id", "pivot_id").alias("b"))
+        new = stored(similarities(stored(pairs.distinct(), "pairs"), sets, percent), "links")
+        links = new if links is None else links.unionByName(new)
+        found = stored(connected_components(links), "components")
+        placed = stored(members.join(found, "id", "left").select(
+            "bucket", "id", "size", F.coalesce("component", "id").alias("component")), "buckets")
     more = stored(stray_links(placed, sets, percent), "links")
-    return connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).unionByName(more))
+    return connected_components(links.unionByName(more))

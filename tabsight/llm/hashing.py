@@ -13,6 +13,8 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 BLOCK = 1 << 21
@@ -94,3 +96,14 @@ def blocks(texts: list[bytes | None], limit: int = BLOCK) -> Iterator[slice]:
             first, held = i + 1, 0
     if first < len(texts):
         yield slice(first, len(texts))
+
+
+def text_blocks(column: pa.Array, limit: int = BLOCK) -> Iterator[tuple[slice, list[bytes | None]]]:
+    """The same ranges of a column of binary texts, each with its texts; only one block is copied at a time."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(column), 0).to_numpy(zero_copy_only=False))
+    first = 0
+    while first < len(column):
+        held = ends[first - 1] if first else 0
+        last = min(int(np.searchsorted(ends, held + limit)) + 1, len(column))
+        yield slice(first, last), column[first:last].to_pylist()
+        first = last

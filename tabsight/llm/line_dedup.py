@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsight.llm import cuckoo
+from tabsight.llm.hashing import text_blocks
 from tabsight.llm.tables import stored
 
 MIN_CHARS = 10
@@ -53,7 +54,7 @@ def line_references(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             keys, n = [], []
-            for text in batch.column(1).to_pylist():
+            for text in (t for _, texts in text_blocks(batch.column(1)) for t in texts):
                 own = {k for line in (text or b"").split(b"\n") if (k := line_key(line))}
                 keys.extend(own)
                 n.append(len(own))

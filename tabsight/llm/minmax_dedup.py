@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsight.llm.groups import link_buckets, shared_buckets
-from tabsight.llm.hashing import WordHasher, blocks, mix
+from tabsight.llm.hashing import WordHasher, mix, text_blocks
 from tabsight.llm.tables import stored
 
 #: 20 bands of 4 values: a pair at similarity 0.8 shares no band with a chance of 0.00003.
@@ -65,10 +65,9 @@ def _by_set(docs: DataFrame, size: int, columns: Callable[[list[np.ndarray]], li
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = WordHasher()
         for batch in batches:
-            ids, texts = batch.column(0), batch.column(1).to_pylist()
-            for part in blocks(texts):
-                sets = shingle_sets(hasher, texts[part], size)
-                yield pa.RecordBatch.from_arrays([ids[part.start : part.stop], *columns(sets)], names=names)
+            for part, texts in text_blocks(batch.column(1)):
+                sets = shingle_sets(hasher, texts, size)
+                yield pa.RecordBatch.from_arrays([batch.column(0)[part.start : part.stop], *columns(sets)], names=names)
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(run, schema)
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabsight.llm.hashing import WordHasher, blocks
+from tabsight.llm.hashing import WordHasher, text_blocks
 
 PASSAGE = 32
 #: The classifier is fitted on at most this many labelled documents, chosen by a hash of their id.
@@ -151,8 +151,7 @@ def quality_score(model: AttentionClassifier, text: str = "text") -> Column:
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         hasher = WordHasher()
         for batch in batches:
-            texts = batch.to_pylist()
-            found = [model.forward(*passage_features(hasher, texts[part]))["p"] for part in blocks(texts)]
+            found = [model.forward(*passage_features(hasher, texts))["p"] for _, texts in text_blocks(batch)]
             yield pa.array(np.concatenate(found) if found else np.empty(0))
 
     return score(F.col(text).cast("binary"))
