@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
-BLOCK = 1 << 21
+BLOCK = 1 << 20
 SPACE = re.compile(rb"[\x09-\x0d ]")
 _IS_SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 
