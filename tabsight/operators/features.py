@@ -112,7 +112,7 @@ def fit_statistics(df: DataFrame, spec: FeatureSpec) -> dict:
         long = df.select(F.inline(cells))
         moments = {r["column"]: r for r in long.groupBy("column").agg(
             F.count(F.lit(1)).alias("rows"), F.count("value").alias("n"), F.avg("value").alias("mean"),
-            F.var_pop("value").alias("var")).collect()}
+            F.var_pop("value").alias("var"), F.min("value").alias("min"), F.max("value").alias("max")).collect()}
         med = exact_quantiles(long, ["column"], [0.5]).collect()
         state["median"] = {r["column"]: r["quantiles"][0] for r in med}
         for c in spec.scaled:
@@ -121,6 +121,9 @@ def fit_statistics(df: DataFrame, spec: FeatureSpec) -> dict:
             if m is None or m["n"] == 0:
                 state["mean"][c], state["std"][c] = None, None
                 continue
+            if m["min"] == m["max"]:  # rounding in the sums would leave a tiny deviation
+                state["mean"][c], state["std"][c] = m["min"], 0.0
+                continue
             # Moments of the filled column from those of its values: the k missing
             # cells all take the median (exact pooled mean and variance).
             rows, n, mean, var = m["rows"], m["n"], m["mean"], m["var"] or 0.0

@@ -81,9 +81,12 @@ def exact_quantiles(
 
 
 def approx_quantiles(values: DataFrame, groups: Sequence[str], probs: Sequence[float], accuracy: int = 10_000) -> DataFrame:
-    """Approximate quantiles (rank error at most n / accuracy) per group; one pass, bounded memory."""
+    """Approximate quantiles (rank error at most n / accuracy) per group; one pass, bounded memory.
+
+    A group without values has n = 0 and null quantiles.
+    """
     prob_array = F.array(*[F.lit(float(p)) for p in probs])
-    return values.where(F.col("value").isNotNull()).groupBy(*groups).agg(
+    return values.groupBy(*groups).agg(
         F.count("value").alias("n"),
         F.percentile_approx(F.col("value"), prob_array, accuracy).alias("quantiles"),
     )

@@ -115,12 +115,12 @@ def problem_type_of(role: Column, n_distinct: Column, any_datetime: Column) -> C
     )
 
 
-def suggest_task(roles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def suggest_task(roles: DataFrame, by: Sequence[str] = (), fallback: bool = True) -> DataFrame:
     """``by..., target, problem_type, confidence`` per table of a role table.
 
     Without a scored column, the first numeric column (regression) or else the
     first boolean column (classification) is taken with confidence 0.3; failing
-    both, the task is unknown.
+    both, or without ``fallback``, the task is unknown.
     """
     by = list(by)
     keys = by or ["__k"]
@@ -134,6 +134,8 @@ def suggest_task(roles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
         F.min(F.when(F.col("role").isin("numeric", "boolean"), F.struct(
             F.when(F.col("role") == "numeric", 0).otherwise(1).alias("pref"), F.col("ordinal"))))["pref"].alias("fb_pref"),
     )
+    if not fallback:
+        tables = tables.withColumns({"fb_target": F.lit(None).cast("string"), "fb_pref": F.lit(None).cast("int")})
     winner = scored.where("is_target").select(
         *keys, F.col("column").alias("target"), "role", F.col("n_unique").alias("nd"), "confidence")
     joined = tables.join(winner, keys, "left")

@@ -340,17 +340,26 @@ def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     fit = churn_model(spark, tables_dir)
     scored = fit.prep.with_codes(labelled(subscribers(spark, tables_dir), TARGET)).select(
         F.col("plan_type").alias("group"), fit.score().alias("score"), F.col(LABEL))
-    both = scored.unionByName(scored.withColumn("group", F.lit("ALL"))).withColumn(
-        "__is_all", F.col("group") == "ALL")
+    # The flag tells the total from a plan that happens to be called ALL.
+    both = scored.withColumn("__is_all", F.lit(False)).unionByName(
+        scored.withColumns({"group": F.lit("ALL"), "__is_all": F.lit(True)}))
     per = auc_by_group(both.withColumn("__g", F.struct("__is_all", "group")), "score", LABEL, ["__g"])
     return per.select(F.col("__g.group").alias("group"), "n", "positives", "auc")
 
 
+def _all_folds(status: list[dict]) -> None:
+    """Raise if a fold failed: its rows would be missing from the result."""
+    failed = {s["fold"]: s["error"] for s in status if s["error"]}
+    if failed:
+        raise RuntimeError(f"folds failed: {failed}")
+
+
 def cross_validate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Five-fold ROC AUC of the logistic churn model, preparation refitted per fold."""
     folded = _folded(spark, tables_dir)
     cand = [classification_candidates()[0]]
     stacked, status = out_of_fold(folded, CHURN_SPEC, cand, k=FOLDS)
+    _all_folds(status)
     scores = fold_scores(stacked, "classification")
     total = folded.count()
     w = Window.partitionBy()  # five rows
@@ -365,8 +374,7 @@ def _oof(spark: SparkSession, tables_dir: str, which: int, trees: int = 100, rou
     folded = _folded(spark, tables_dir).cache()
     cand = [classification_candidates(trees=trees, rounds=rounds)[which]]
     stacked, status = out_of_fold(folded, CHURN_SPEC, cand, k=FOLDS, keep=[KEY])
-    if stacked is None:
-        raise RuntimeError(f"every fold failed: {status}")
+    _all_folds(status)
     return stacked.select(KEY, F.col(LABEL).cast("bigint").alias("label"), F.col("fold").cast("int").alias("fold"),
                           F.col("score").alias("probability"))
 

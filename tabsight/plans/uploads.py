@@ -152,7 +152,7 @@ def upload_intake(spark: SparkSession, tables_dir: str, parallelism: int = 4) ->
     cells = C.cells(good, headers)
     types = C.column_types(cells).cache()
     roles = R.assign_roles(_upload_summary(cells))
-    tasks = R.suggest_task(roles, UPLOAD)
+    tasks = R.suggest_task(roles, UPLOAD, fallback=False)
 
     counts = good.groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_rows"))
     bad_counts = parts["bad"].groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_bad_lines"))

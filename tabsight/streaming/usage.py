@@ -40,14 +40,19 @@ WEEK = "7 days"
 MONDAY_OFFSET = "4 days"
 
 
-def usage_stream(spark: SparkSession, tables_dir: str, files_per_trigger: int = 1) -> DataFrame:
-    """The usage log as a file stream with its declared schema, a few files per micro-batch."""
-    return (
-        spark.readStream.schema(USAGE_LOG)
-        .option("maxFilesPerTrigger", files_per_trigger)
-        .option("pathGlobFilter", TABLE_FILE)
-        .parquet(tables_dir)
-    )
+def usage_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The usage log as a file stream with its declared schema; the table is one file or a folder of part files.
+
+    All files that are there make one micro-batch, and files that come later the
+    next: part files of the same write are in no order, so splitting them would
+    move the watermark past rows that are still to be read.
+    """
+    table = os.path.join(tables_dir, TABLE_FILE)
+    stream = spark.readStream.schema(USAGE_LOG)
+    files = spark.read.schema(USAGE_LOG).parquet(table).inputFiles()
+    if len(files) == 1 and files[0].rstrip("/").endswith(f"/{TABLE_FILE}"):
+        return stream.option("pathGlobFilter", TABLE_FILE).parquet(tables_dir)
+    return stream.parquet(table)
 
 
 def _instant(spark: SparkSession, ntz: str) -> Column:
@@ -106,13 +111,19 @@ def weekly_feature_stats(counted: DataFrame) -> DataFrame:
     ).drop("w")
 
 
-def _run_append(result: DataFrame, root: str) -> None:
+def _run_append(spark: SparkSession, tables_dir: str, result: DataFrame, root: str, schema: str) -> None:
+    """Append what the new files of the table add; raise if a first run reads nothing although the table has rows."""
+    nothing_yet = _read_or_none(spark, f"{root}/sink", schema).isEmpty()
     query = (
         result.writeStream.outputMode("append").format("parquet")
         .option("path", f"{root}/sink").option("checkpointLocation", f"{root}/checkpoint")
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()
+    read = sum(p["numInputRows"] for p in query.recentProgress)
+    if nothing_yet and not read and query.lastProgress and query.lastProgress["batchId"] == 0:
+        if not spark.read.schema(USAGE_LOG).parquet(os.path.join(tables_dir, TABLE_FILE)).isEmpty():
+            raise RuntimeError(f"the stream read nothing although {TABLE_FILE} has rows")
 
 
 def _read_or_none(spark: SparkSession, path: str, schema: str) -> DataFrame:
@@ -148,7 +159,7 @@ WEEKLY_SCHEMA = "week_start date, feature string, events bigint, n bigint, mean
 def usage_daily_feature_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily usage per feature from the event stream (two-day lateness limit, copies once)."""
     root = job_dir(spark, "usage_daily_feature_stream", os.path.abspath(tables_dir))
-    _run_append(daily_feature_counts(counted_events(usage_stream(spark, tables_dir))), root)
+    _run_append(spark, tables_dir, daily_feature_counts(counted_events(usage_stream(spark, tables_dir))), root, DAILY_SCHEMA)
     daily = _closed_and_open(spark, tables_dir, root, daily_feature_counts, "day", 1, DAILY_SCHEMA)
     return daily.select(
         "day", "feature", "events", "errors", "timeouts", "subscribers",
@@ -174,7 +185,7 @@ def weekly_drift(stats: DataFrame, min_count: int = 20) -> DataFrame:
 def usage_weekly_drift_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly drift monitor: per feature, each week's minutes tested against the previous week's."""
     root = job_dir(spark, "usage_weekly_drift_stream", os.path.abspath(tables_dir))
-    _run_append(weekly_feature_stats(counted_events(usage_stream(spark, tables_dir))), root)
+    _run_append(spark, tables_dir, weekly_feature_stats(counted_events(usage_stream(spark, tables_dir))), root, WEEKLY_SCHEMA)
     stats = _closed_and_open(spark, tables_dir, root, weekly_feature_stats, "week_start", 7, WEEKLY_SCHEMA)
     return weekly_drift(stats).orderBy("week_start", "feature")
 
@@ -192,17 +203,16 @@ def feature_profile(events: DataFrame) -> DataFrame:
     )
 
 
-def usage_stream_profile(spark: SparkSession, tables_dir: str, copy_horizon: str = "7 days") -> DataFrame:
+def usage_stream_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Running per-feature profile of the usage stream, each event counted once.
 
-    Re-delivered copies are recognised within ``copy_horizon`` of arrival time
-    (the arrival-time watermark bounds the state; rows arrive in order, so no
-    row is late).  Each micro-batch appends the whole current profile, tagged
+    Copies are recognised however late they come, and no row is dropped for
+    lateness, so the state holds every event id seen; use a state store on disk
+    (RocksDB) for long streams.  Each micro-batch appends the whole current profile, tagged
     with its batch id, to ``snapshots``; the latest snapshot is the result.
     """
     root = job_dir(spark, "usage_stream_profile", os.path.abspath(tables_dir))
-    stream = usage_stream(spark, tables_dir).withColumn("arrival", _instant(spark, "received_ts"))
-    unique = stream.withWatermark("arrival", copy_horizon).dropDuplicatesWithinWatermark(["event_id"])
+    unique = usage_stream(spark, tables_dir).dropDuplicates(["event_id"])
     snapshots = f"{root}/snapshots"
 
     def append_snapshot(batch: DataFrame, batch_id: int) -> None:
