@@ -169,9 +169,10 @@ def fit_statistics(df: DataFrame, spec: FeatureSpec) -> dict:
     return state
 
 
-# Categories of one column held as literals in the plan.  Larger dictionaries
-# are numbered in Spark, stored as tables and applied with a join.
-DICTIONARY_LIMIT = 200_000
+# Categories of one column held as literals in the plan, whose size and compile
+# time grow with them.  Larger dictionaries are numbered in Spark, stored as
+# tables and applied with a join.
+DICTIONARY_LIMIT = 500
 
 
 def _dictionary_tables(freq: DataFrame, columns: list[str], spec: FeatureSpec) -> dict:
