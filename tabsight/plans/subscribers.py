@@ -14,7 +14,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabsight.functions.coerce import as_double, parse_number, parse_timestamp, yes_no
+from tabsight.functions.coerce import as_double, parse_number, parse_timestamp, strip_ws, yes_no
 from tabsight.operators import drift as D
 from tabsight.operators import profile as P
 from tabsight.operators import roles as R
@@ -196,12 +196,14 @@ def welch_test(spark: SparkSession, tables_dir: str, max_columns: int = 8) -> Da
     return tested.select("column", "n_a", "n_b", "mean_a", "mean_b", "t", "df", "p_value", order.alias("__o")).orderBy("__o").drop("__o")
 
 
-def findings_from_welch(tested: DataFrame, columns: list[str], split_name: str = "early period vs recent period") -> DataFrame:
-    """Drift findings (p < 0.05) with severity, direction, sentence and rank."""
+def findings_from_welch(tested: DataFrame, columns: list[str], split_name: str = "early period vs recent period",
+                        by: tuple[str, ...] = ()) -> DataFrame:
+    """Drift findings (p < 0.05) with severity, direction, sentence and rank, told apart by the ``by`` columns if any."""
     pct = F.round(D.pct_change(F.col("mean_a"), F.col("mean_b")), 2)
     direction = F.when(F.col("mean_b") > F.col("mean_a"), "increased").otherwise("decreased")
     order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column"))
     found = tested.where(F.col("p_value") < 0.05).select(
+        *by,
         "column",
         F.format_string("%s %s by %.1f%% (%s)", F.col("column"), direction, F.round(F.abs(pct), 1), F.lit(split_name)).alias("finding"),
         F.round("p_value", 4).alias("p_value"),
@@ -212,7 +214,7 @@ def findings_from_welch(tested: DataFrame, columns: list[str], split_name: str =
         direction.alias("direction"),
         order.alias("__o"),
     )
-    w = Window.orderBy("p_value", "__o")  # one row per tested column
+    w = Window.partitionBy(*by).orderBy("p_value", "__o")  # one row per tested column
     return found.withColumn("rank", F.row_number().over(w)).drop("__o")
 
 
@@ -223,6 +225,16 @@ def drift_findings(spark: SparkSession, tables_dir: str, max_columns: int = 8) -
     return findings_from_welch(tested, cols).orderBy("rank")
 
 
+def segment_drift(spark: SparkSession, tables_dir: str, max_columns: int = 8) -> DataFrame:
+    """Drift findings within each plan type, so that a shift confined to one segment isn't averaged away."""
+    cols = _numeric_role_columns(spark, tables_dir)[:max_columns]
+    segment = F.lower(strip_ws(F.coalesce("plan_type", F.lit(""))))  # blank: no plan type, a segment of its own
+    rows = subscribers(spark, tables_dir).select(segment.alias("segment"), KEY, parse_timestamp(SIGNUP).alias("signup_ts"), *cols)
+    halves = D.split_halves(rows.where("signup_ts is not null"), order_by=["signup_ts", KEY], partition_by=["segment"])
+    found = findings_from_welch(D.welch_rows(D.half_statistics(halves, cols, groups=["segment"])), cols, by=("segment",))
+    return found.withColumn("segment", F.nullif("segment", F.lit(""))).orderBy("segment", "rank")
+
+
 # ---------------------------------------------------------------- features
 
 
@@ -379,6 +391,17 @@ def _oof(spark: SparkSession, tables_dir: str, which: int, trees: int = 100, rou
                           F.col("score").alias("probability"))
 
 
+def calibration_table(spark: SparkSession, tables_dir: str, bins: int = 10) -> DataFrame:
+    """Predicted against observed churn in equal bins of out-of-fold probability: can scores be read as probabilities?"""
+    at = F.least(F.floor(F.col("probability") * bins) + 1, F.lit(bins)).cast("int")
+    found = _oof(spark, tables_dir, 0).groupBy(at.alias("bin")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("label").alias("churned"), F.avg("probability").alias("mean_predicted"))
+    every = spark.range(1, bins + 1).select(F.col("id").cast("int").alias("bin"))
+    return every.join(found, "bin", "left").na.fill(0, ["n", "churned"]).select(
+        "bin", ((F.col("bin") - 1) / bins).alias("lower"), (F.col("bin") / bins).alias("upper"), "n", "churned", "mean_predicted",
+        (F.col("churned") / F.when(F.col("n") > 0, F.col("n"))).alias("observed_rate")).orderBy("bin")
+
+
 def forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Out-of-fold churn probabilities of a 100-tree random forest."""
     return _oof(spark, tables_dir, 1)

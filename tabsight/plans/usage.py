@@ -105,3 +105,27 @@ def approx_iqr_outliers(spark: SparkSession, tables_dir: str, accuracy: int = 10
         GROUP, "n", F.col("quantiles")[0].alias("q1"), F.col("quantiles")[1].alias("q3"))
     out = P.count_outside_fences(values, q, factor, [GROUP])
     return out.select(GROUP, "n", "q1", "q3", "outliers").orderBy(GROUP)
+
+
+def data_health_trend(spark: SparkSession, tables_dir: str, needs_attention: float = 0.05) -> DataFrame:
+    """Per day of arrival and column: rows, missing cells and distinct values, to catch a broken export early.
+
+    Every date from the first to the last arrival has its rows, also when nothing came.
+    """
+    df = usage(spark, tables_dir).withColumn("__day", F.to_date("received_ts"))
+    columns = [c for c in df.columns if c != "__day"]
+    types = dict(df.dtypes)
+    # Adding 0 makes -0.0 the same text as 0.0.
+    text = {c: ((as_double(c) + 0.0) if types[c] in ("double", "float") else F.col(c)).cast("string") for c in columns}
+    cells = F.array(*[F.struct(F.lit(c).alias("column"), text[c].alias("value")) for c in columns])
+    counts = df.select(F.col("__day").alias("day"), F.inline(cells)).groupBy("day", "column", "value").agg(F.count(F.lit(1)).alias("n"))
+    found = counts.groupBy("day", "column").agg(
+        F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("missing"),
+        F.count("value").alias("n_unique"))
+    days = df.agg(F.min("__day").alias("a"), F.max("__day").alias("b")).where("a is not null").select(
+        F.explode(F.sequence("a", "b")).alias("day"))
+    every = days.select("day", F.explode(F.array(*map(F.lit, columns))).alias("column"))
+    share = F.col("missing") / F.when(F.col("rows") > 0, F.col("rows"))
+    out = every.join(found, ["day", "column"], "left").na.fill(0, ["rows", "missing", "n_unique"])
+    return out.select("day", "column", "rows", "missing", share.alias("missing_share"), "n_unique", F.when(
+        share < needs_attention, "Clean").otherwise("Needs attention").alias("health")).orderBy("day", "column")
