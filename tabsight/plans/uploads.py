@@ -115,13 +115,17 @@ def revenue_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _unique_names(names: list[str]) -> list[str]:
-    seen: dict[str, int] = {}
+    """Column names that differ in more than case from each other and from the two that every typed table has."""
+    taken = {"upload_id", "line_no"}
     out = []
     for n in names:
-        base = n or "unnamed"
-        k = seen.get(base, 0)
-        out.append(base if k == 0 else f"{base}.{k}")
-        seen[base] = k + 1
+        base = name = n or "unnamed"
+        k = 0
+        while name.lower() in taken:
+            k += 1
+            name = f"{base}.{k}"
+        taken.add(name.lower())
+        out.append(name)
     return out
 
 
@@ -170,9 +174,9 @@ def upload_intake(spark: SparkSession, tables_dir: str, parallelism: int = 4) ->
     # value; only the distinct layouts reach the driver, never per-upload rows.
     layouts = (
         headers.select("upload_id", F.posexplode("names").alias("pos", "col_name"))
-        .join(types.select("upload_id", (F.col("col_ordinal") - 1).alias("pos"), "spark_type"), ["upload_id", "pos"], "left")
+        .join(types.select("upload_id", (F.col("col_ordinal") - 1).alias("pos"), "stored_type"), ["upload_id", "pos"], "left")
         .groupBy("upload_id")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "col_name", F.coalesce("spark_type", F.lit("string")).alias("t"))))
+        .agg(F.sort_array(F.collect_list(F.struct("pos", "col_name", F.coalesce("stored_type", F.lit("string")).alias("t"))))
              .alias("cols"))
         .withColumn("layout", F.sha1(F.to_json("cols")).substr(1, 12))
     )

@@ -9,8 +9,8 @@ missing-value token become NULL, and each column's type is inferred from all
 of its values the way a CSV reader with type inference would: bigint, else
 double, else boolean, else string.
 
-Everything is expressed with built-in functions (split with a quote-aware
-regular expression, ``transform``, ``posexplode``), so parsing runs in the JVM
+Everything is expressed with built-in functions (a quote-aware regular
+expression, ``transform``, ``posexplode``), so parsing runs in the JVM
 on every executor; a header is joined to its lines by upload id.
 """
 
@@ -22,19 +22,21 @@ from pyspark.sql import functions as F
 from tabsight.functions.coerce import INTEGER_PATTERN, strip_ws
 from tabsight.functions.tokens import CSV_BOOLEAN_LITERALS, MISSING_TOKENS
 
-# A comma followed by an even number of quotes up to the end of the line lies outside quotes.
-SPLIT_OUTSIDE_QUOTES = r',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# A comma and the field after it, which ends at the next comma outside quotes; an open quote runs to the end of the line.
+# Possessive repeats never go back, so wide lines take linear time and no deep stack.
+COMMA_AND_FIELD = r',(?:[^",]++|"[^"]*+(?:"|\z))*+'
 # Decimal number with optional sign, point and exponent; surrounding spaces allowed.
 DECIMAL_WITH_SPACES = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def split_fields(line: Column) -> Column:
     """The fields of one CSV line, quotes removed and doubled quotes undone."""
-    raw = F.split(line, SPLIT_OUTSIDE_QUOTES, -1)
+    found = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(COMMA_AND_FIELD), F.lit(0))
+    raw = F.transform(found, lambda f: F.substring(f, 2, 2**31 - 1))
 
     def unquote(f: Column) -> Column:
         quoted = (F.length(f) >= 2) & f.startswith('"') & f.endswith('"')
-        body = F.regexp_replace(F.regexp_extract(f, r'^"(.*)"$', 1), '""', '"')
+        body = F.regexp_replace(F.substring(f, F.lit(2), F.length(f) - 2), '""', '"')
         return F.when(quoted, body).otherwise(f)
 
     return F.transform(raw, unquote)
@@ -75,13 +77,17 @@ def cells(good: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def column_types(cell_table: DataFrame) -> DataFrame:
-    """Inferred type per upload column: ``upload_id, col_ordinal, col_name, n_values, n_cells, spark_type``."""
+    """Inferred type per upload column: ``upload_id, col_ordinal, col_name, n_values, n_cells, spark_type, stored_type``.
+
+    ``stored_type`` is the type that holds every value: string for integers beyond 64 bits, else ``spark_type``.
+    """
     v = F.col("value")
     present = v.isNotNull()
     agg = cell_table.groupBy("upload_id", "col_ordinal", "col_name").agg(
         F.count(F.lit(1)).alias("n_cells"),
         F.count(v).alias("n_values"),
         F.coalesce(F.bool_and(F.when(present, v.rlike(INTEGER_PATTERN))), F.lit(True)).alias("all_int"),
+        F.coalesce(F.bool_and(F.when(present, v.try_cast("bigint").isNotNull())), F.lit(True)).alias("fits"),
         F.coalesce(F.bool_and(F.when(present, v.rlike(DECIMAL_WITH_SPACES))), F.lit(True)).alias("all_num"),
         F.coalesce(F.bool_and(F.when(present, v.isin(*CSV_BOOLEAN_LITERALS))), F.lit(True)).alias("all_bool"),
     )
@@ -93,14 +99,16 @@ def column_types(cell_table: DataFrame) -> DataFrame:
         .when(full & F.col("all_bool"), "boolean")
         .otherwise("string")
     )
-    return agg.select("upload_id", "col_ordinal", "col_name", "n_values", "n_cells", spark_type.alias("spark_type"))
+    stored_type = F.when((F.col("spark_type") == "bigint") & ~F.col("fits"), "string").otherwise(F.col("spark_type"))
+    return agg.withColumn("spark_type", spark_type).select(
+        "upload_id", "col_ordinal", "col_name", "n_values", "n_cells", "spark_type", stored_type.alias("stored_type"))
 
 
 def typed_value(value: Column, spark_type: str | Column) -> Column:
     """The value as the inferred type would hold it, in text form (for exact distinct counts)."""
     t = spark_type if isinstance(spark_type, Column) else F.lit(spark_type)
     return (
-        F.when(t == "bigint", value.try_cast("bigint").cast("string"))
+        F.when(t == "bigint", F.coalesce(value.try_cast("bigint").cast("string"), value))
         .when(t == "double", strip_ws(value).try_cast("double").cast("string"))
         .when(t == "boolean", F.lower(value))
         .otherwise(value)

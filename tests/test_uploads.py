@@ -94,3 +94,28 @@ def test_intake_writes_typed_tables_once(spark, tmp_path):
     second = {r["upload_id"]: r for r in upload_intake(spark, folder).collect()}
     assert second == first
     assert len(spark.read.parquet(f"{root}/manifest/*").collect()) == 3
+
+
+def test_wide_quoted_lines_are_split(spark):
+    wide = ",".join(f'"{i}, ""x"""' for i in range(5_000))
+    lines = ["", ",", 'a,"b,c",', 'a"b,c"d,e', 'a,"open,b', '"",x', wide]
+    rows = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
+    got = [r[0] for r in rows.orderBy("i").select(C.split_fields(rows["line"])).collect()]
+    assert got[:6] == [[""], ["", ""], ["a", "b,c", ""], ['a"b,c"d', "e"], ["a", '"open,b'], ["", "x"]]
+    assert got[6] == [f'{i}, "x"' for i in range(5_000)]
+
+
+def test_intake_keeps_clashing_headers_and_long_integers(spark, tmp_path):
+    from tabsight.plans.uploads import upload_intake
+    from tabsight.session import job_dir
+
+    folder = str(tmp_path / "tables")
+    # Invented file: names that differ in case only, a reserved name, and integers beyond 64 bits.
+    odd = ["ID,id,line_no,long", "1,2,3,12345678901234567890", "4,5,6,7"]
+    _lines(spark, [("odd.csv", odd)]).write.parquet(f"{folder}/upload_lines.parquet")
+    row = upload_intake(spark, folder).first()
+    assert (row["n_rows"], row["n_columns"]) == (2, 4)
+    path = spark.read.parquet(f"{job_dir(spark, 'upload_intake', folder)}/manifest/*").first()["path"]
+    table = spark.read.parquet(path).orderBy("line_no")
+    assert table.columns == ["line_no", "ID", "id.1", "line_no.1", "long"]
+    assert [tuple(r) for r in table.collect()] == [(2, 1, 2, 3, "12345678901234567890"), (3, 4, 5, 6, "7")]
