@@ -15,6 +15,7 @@ from tabsight.operators import drift as D
 from tabsight.operators import profile as P
 from tabsight.operators.quantiles import approx_quantiles as approx_q
 from tabsight.operators.quantiles import exact_quantiles
+from tabsight.plans.common import write_result
 from tabsight.sources.tables import read_table
 
 TABLE = "usage_log"
@@ -129,3 +130,25 @@ def data_health_trend(spark: SparkSession, tables_dir: str, needs_attention: flo
     out = every.join(found, ["day", "column"], "left").na.fill(0, ["rows", "missing", "n_unique"])
     return out.select("day", "column", "rows", "missing", share.alias("missing_share"), "n_unique", F.when(
         share < needs_attention, "Clean").otherwise("Needs attention").alias("health")).orderBy("day", "column")
+
+
+def subscriber_usage_table(spark: SparkSession, tables_dir: str, recent_days: int = 30) -> DataFrame:
+    """Every subscriber once with what their usage events add up to, as one wide table to analyse.
+
+    Re-delivered events count once; subscribers without usage have zero counts.
+    """
+    events = usage(spark, tables_dir)
+    at = F.col("event_ts")
+    # One value: the latest event, from which recent events are counted back.
+    latest = F.lit(events.agg(F.max(at).cast("string")).first()[0]).cast(dict(events.dtypes)["event_ts"])
+    recent = at > latest - F.make_dt_interval(F.lit(recent_days))
+    per_subscriber = events.dropDuplicates(["event_id"]).groupBy("sub_id").agg(
+        F.count(F.lit(1)).alias("events"), F.count_if(recent).alias("events_30d"),
+        F.count_distinct(at.cast("date")).alias("active_days"), F.count_distinct("feature").alias("features_used"),
+        F.sum(F.when(~F.isnan("minutes"), F.col("minutes"))).alias("total_minutes"),
+        (F.count_if(F.col("outcome").isin("error", "timeout")) / F.count(F.lit(1))).alias("failed_share"),
+        F.max(at).alias("last_event_ts"))
+    people = read_table(spark, tables_dir, "subscribers").dropDuplicates(["sub_id"])
+    joined = people.join(per_subscriber, "sub_id", "left").fillna(
+        0, ["events", "events_30d", "active_days", "features_used"])
+    return write_result(spark, joined, "subscriber_usage_table", "subscribers", tables_dir)
