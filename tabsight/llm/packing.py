@@ -25,7 +25,7 @@ from tabsight.llm.tokens import default_vocabulary, encoder
 
 CAPACITY = 1024
 END = 2
-#: Search steps after which the best packing found so far is taken.
+#: Steps back after which the best packing found so far is taken. Steps down aren't counted, so any number of lengths is packed to the end.
 STEPS = 800
 
 Filling = tuple[int, ...]
@@ -176,8 +176,10 @@ def complete_bins(counts: np.ndarray, steps: int = STEPS) -> Plan:
     if fewest == least:
         return best
     stack = [(counts.copy(), branches(counts), 0)]
-    while stack and steps:
-        steps -= 1
+    down = True  # the first filling of a new node
+    while stack and (down or steps):
+        steps -= not down
+        down = False
         left, options, wasted = stack[-1]
         del plan[len(stack) - 1 :]
         filling = next(options, None)
@@ -194,6 +196,7 @@ def complete_bins(counts: np.ndarray, steps: int = STEPS) -> Plan:
         rest = left - copies * need
         if rest.any():
             stack.append((rest, branches(rest), waste))
+            down = True
             continue
         used = sum(c for _, c in plan)
         if used < fewest:

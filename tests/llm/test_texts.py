@@ -113,6 +113,16 @@ def test_bin_completion_packs_every_piece(n):
     assert fewest_sequences(counts) <= sum(c for _, c in plan) <= sum(c for _, c in best_fit(counts))
 
 
+def test_bin_completion_beats_best_fit_with_every_length_at_hand():
+    counts = np.bincount(np.random.default_rng(0).integers(1, 1025, 10_000), minlength=1025)
+    counts[1:] += 1
+    counts[[522, 276, 266, 236]] += [2000, 2000, 2000, 4000]
+    plan = complete_bins(counts)
+    assert (sum(c * np.bincount(f, minlength=1025) for f, c in plan) == counts).all() and all(sum(f) <= 1024 for f, _ in plan)
+    used, simple = (sum(c for _, c in p) for p in (plan, best_fit(counts)))
+    assert 20 * (used - fewest_sequences(counts)) < simple - fewest_sequences(counts)
+
+
 def test_scores_are_probabilities_of_known_and_unknown_words(spark, docs):
     learn = docs.selectExpr("doc_id", "text", "doc_id is null or doc_id <> 8 as learn")
     words = {i: (t or "").lower().split() + [None] for i, t in ROWS if i is not None}
