@@ -2,7 +2,9 @@
 
 A vector is described by its nearest pivots, in order.  It is entered in the
 inverted list of each; vectors in the same list that share enough pivots are
-candidates, whose cosine is then computed exactly.
+candidates, whose cosine is then computed exactly.  Pivots lie well apart:
+several within one dense group would give each of its members another choice of
+nearest pivots, and near vectors would share too few.
 """
 
 from __future__ import annotations
@@ -17,7 +19,7 @@ from tabsight.llm.tables import stored
 
 #: Pivots describing each vector, and how many of them candidates share.
 NEAREST, SHARED = 10, 2
-#: Pivots are a sample of the vectors, of about twice the root of their number, within these bounds.
+#: Pivots are taken from a sample of the vectors, of about twice the root of their number, within these bounds.
 FEWEST_PIVOTS, MOST_PIVOTS = 32, 8_192
 #: Members of a list are compared in blocks of about so many.
 BLOCK = 1_000
@@ -41,12 +43,21 @@ def _unit(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def describe(vectors: DataFrame, nearest: int = NEAREST) -> DataFrame:
+def _apart(unit: np.ndarray, cosine: float) -> np.ndarray:
+    """The rows left when each that is kept takes out the later ones within twice the angle of ``cosine``."""
+    left = np.ones(len(unit), dtype=bool)
+    for k in range(len(unit)):
+        if left[k]:
+            left[k + 1 :] &= unit[k + 1 :] @ unit[k] < 2 * cosine**2 - 1
+    return unit[left]
+
+
+def describe(vectors: DataFrame, cosine: float, nearest: int = NEAREST) -> DataFrame:
     """Add ``pivots``: the numbers of each vector's nearest pivots, the nearest first."""
     n = vectors.count()
     wanted = int(min(MOST_PIVOTS, max(FEWEST_PIVOTS, 2 * n**0.5)))
     sample = vectors.select("id", "vector").orderBy(F.xxhash64("id"), "id").limit(wanted).toPandas()
-    by_size = {size: _unit(own) for size, own in sample["vector"].groupby(sample["vector"].map(len))}
+    by_size = {size: _apart(_unit(own), cosine) for size, own in sample["vector"].groupby(sample["vector"].map(len))}
 
     @F.pandas_udf("array<int>")
     def find(vector: pd.Series) -> pd.Series:
@@ -60,6 +71,33 @@ def describe(vectors: DataFrame, nearest: int = NEAREST) -> DataFrame:
     return vectors.withColumn("pivots", find("vector"))
 
 
+def _listed_here(one: pd.Series, two: pd.Series, at: int, shared: int) -> np.ndarray:
+    """Which pairs share enough pivots, ``at`` being the smallest of them: the list in which the pair counts."""
+    first, second = np.stack(one.to_numpy()), np.stack(two.to_numpy())
+    common = np.intersect1d(first, second)
+    begin = np.searchsorted(common, at)
+
+    def held(pivots: np.ndarray) -> np.ndarray:
+        out = np.zeros((len(pivots), len(common)), dtype=np.float32)
+        row, k = np.nonzero(np.isin(pivots, common))
+        out[row, np.searchsorted(common, pivots[row, k])] = 1
+        return out
+
+    a, b = held(first), held(second)
+    return (a[:, begin:] @ b[:, begin:].T >= min(shared, first.shape[1])) & (a[:, :begin] @ b[:, :begin].T == 0)
+
+
+def _smallest_linked(near: np.ndarray, ids: np.ndarray, others: np.ndarray, same: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The smallest id that each row and column can reach over links; rows and columns are the same vectors if ``same``."""
+    none = np.iinfo(np.int64).max
+    while True:
+        low = np.minimum(ids, np.where(near, others, none).min(axis=1))
+        other = low if same else np.minimum(others, np.where(near, low[:, None], none).min(axis=0))
+        if (low == ids).all() and (other == others).all():
+            return low, other
+        ids, others = low, other
+
+
 def _members(described: DataFrame, block: int) -> DataFrame:
     """Every vector once for each of its lists, and in long lists once for each pair of blocks it takes part in."""
     entries = described.select("label", F.size("vector").alias("size"), F.explode("pivots").alias("list"), "id", "copies", "pivots", "vector")
@@ -80,7 +118,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, shared: int = SHARED,
     those without label or id.  Equal vectors are compared once, but counted each.
     """
     distinct = stored(_distinct_vectors(vectors), "vectors")
-    described = stored(describe(distinct), "described-vectors")
+    described = stored(describe(distinct, cosine), "described-vectors")
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         one, two, at = rows["one"].iloc[0], rows["two"].iloc[0], rows["list"].iloc[0]
@@ -88,29 +126,22 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.98, shared: int = SHARED,
         if left.empty or right.empty:
             return pd.DataFrame({"id": [], "n": [], "least": []})
         near = _unit(left["vector"]) @ _unit(right["vector"]).T >= cosine
-        ids, others = left["id"].to_numpy(), right["id"].to_numpy()
-        i, j = np.nonzero(np.triu(near, 1) if one == two else near)
-        first, second = np.stack(left["pivots"].to_numpy()), np.stack(right["pivots"].to_numpy())
-        keep = np.zeros(len(i), dtype=bool)
-        for k in range(0, len(i), 100_000):  # a pair counts in the list of the smallest pivot that both share
-            a, b = first[i[k : k + 100_000]], second[j[k : k + 100_000]]
-            same = (a[:, :, None] == b[:, None, :]).any(axis=2)
-            least = np.where(same, a, np.iinfo(np.int32).max).min(axis=1)
-            keep[k : k + 100_000] = (same.sum(axis=1) >= min(shared, a.shape[1])) & (least == at)
-        i, j = i[keep], j[keep]
-        a, b = ids[i], others[j]
-        found = pd.DataFrame({"id": np.concatenate([a, b]), "least": np.concatenate([b, a]),
-                              "n": np.concatenate([right["copies"].to_numpy()[j], left["copies"].to_numpy()[i]])})
-        roots = np.minimum(found["id"], found["least"])
-        for _ in range(len(rows)):  # the smallest id each can reach in this block, so that one link each is enough
-            low = roots.groupby(found["id"]).min()
-            new = np.minimum(roots, np.minimum(found["id"].map(low), found["least"].map(low)))
-            if (new == roots).all():
-                break
-            roots = new
-        return found.assign(least=roots).groupby("id", as_index=False).agg(n=("n", "sum"), least=("least", "min"))[["id", "n", "least"]]
-
-    partial = stored(_members(described, block).groupBy("label", "size", "list", "one", "two").applyInPandas(
+        if one == two:
+            near = np.triu(near, 1)
+            near |= near.T
+        i, j = near.any(axis=1), near.any(axis=0)
+        if not i.any():
+            return pd.DataFrame({"id": [], "n": [], "least": []})
+        left, right = left[i], right[j]
+        near = near[np.ix_(i, j)] & _listed_here(left["pivots"], right["pivots"], at, shared)
+        low, other = _smallest_linked(near, left["id"].to_numpy(), right["id"].to_numpy(), one == two)
+        found = pd.DataFrame({"id": left["id"], "n": near @ right["copies"].to_numpy(), "least": low})
+        if one != two:  # else the columns are the same vectors
+            found = pd.concat([found, pd.DataFrame({"id": right["id"], "n": left["copies"].to_numpy() @ near, "least": other})])
+        return found[found["n"] > 0]
+
+    pair = "label", "size", "list", "one", "two"  # dealt out by all of these, or the blocks of a long list would share a task
+    partial = stored(_members(described, block).repartition(*pair).groupBy(*pair).applyInPandas(
         compare, "id long, n long, least long"), "vector-links")
     counts = partial.groupBy("id").agg(F.sum("n").alias("n"))
     components = connected_components(partial.select(F.col("id").alias("a"), F.col("least").alias("b")))

@@ -57,6 +57,18 @@ def test_vectors_link_as_brute_force_says(spark):
         assert got[i]["component_id"] == min(j for j in range(20) if label[j] == label[i])
 
 
+def test_a_large_group_of_near_vectors_keeps_its_links(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(10_000, 64))
+    x[::3] = x[0] + rng.normal(size=(3_334, 64)) * 0.1
+    rows = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    got = near_vectors(rows).toPandas().set_index("vec_id").sort_index()
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    links = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    assert 0.98 * links.sum() <= got["n_links"].sum() <= links.sum() and (got["n_links"] <= links).all()
+    assert (got["component_id"][::3] == 0).all() and got["kept"].sum() == 10_000 - 3_333
+
+
 def test_filters_hold_what_was_inserted_and_not_deleted():
     keys = np.random.default_rng(0).integers(-(1 << 63), (1 << 63) - 1, (20_000, 2))
     filter_ = cuckoo.empty(len(keys))
