@@ -13,7 +13,7 @@ from tabsight.llm.minmax_dedup import near_duplicates
 from tabsight.llm.packing import pack, token_pieces
 from tabsight.llm.quality import fit_quality, quality_score
 from tabsight.llm.tables import fold, stored, table
-from tabsight.llm.token_totals import commit, count_tokens, deleted, inserted, totals
+from tabsight.llm.token_totals import commit, count_tokens, firsts_marked, inserted, totals
 from tabsight.llm.vector_dedup import near_vectors
 from tabsight.session import job_dir
 
@@ -79,11 +79,9 @@ def near_duplicate_vectors(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_text_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Token totals of distinct texts: all documents are counted in, then all but the first copy of each text out."""
+    """Token totals of all documents and of distinct texts: all are counted in, then the first of each text is revised to count as such."""
     counts = stored(count_tokens(table(spark, folder, "documents")), "token-counts")
-    firsts = counts.groupBy("text_hash").agg(F.min("doc_id").alias("first_id"))
-    copies = counts.join(firsts, "text_hash").where("doc_id <> first_id")
     state = job_dir(spark, "llm/token-totals", fresh=True)
     commit(state, "arrivals", inserted(counts))
-    commit(state, "copies", deleted(copies))
+    commit(state, "firsts", firsts_marked(counts))
     return totals(spark, state)

@@ -3,6 +3,9 @@
 Totals are never rewritten.  Each batch of changes is summed and added to a
 folder under its own id; the totals are the sum over batches.  A batch that is
 committed again, after a failure or by a second writer, counts once.
+
+Besides all documents, the totals tell those of distinct texts, for which one
+document of each text counts: the one that is marked as its ``first``.
 """
 
 from __future__ import annotations
@@ -19,13 +22,14 @@ from pyspark.sql import functions as F
 from tabsight.llm.tokens import default_vocabulary, encoder
 
 KEYS = ("source", "lang", "tokenizer")
-_STORED = "source string, lang string, tokenizer string, documents long, tokens long, chars long, batch string, attempt string"
+SUMS = ("documents", "tokens", "chars", "distinct_documents", "distinct_tokens", "distinct_chars")
+_STORED = f"source string, lang string, tokenizer string, {', '.join(f'{c} long' for c in SUMS)}, batch string, attempt string"
 
 
 def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
-    """(doc_id, source, lang, tokenizer, tokens, chars, text_hash) of whole texts; a null text has no tokens.
+    """(doc_id, source, lang, tokenizer, tokens, chars, text_hash, first) of whole texts; a null text has no tokens.
 
-    The tokenizer's version is the name of its vocabulary file.
+    The tokenizer's version is the name of its vocabulary file.  No document is marked as the first of its text yet.
     """
     path = vocabulary or default_vocabulary()
     with open(path, "rb") as f:
@@ -39,7 +43,8 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
 
     return docs.select(
         "doc_id", "source", "lang", F.lit(os.path.basename(path)).alias("tokenizer"), count("text").alias("tokens"),
-        F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("chars"), F.sha2(F.col("text").cast("binary"), 256).alias("text_hash"))
+        F.coalesce(F.length("text"), F.lit(0)).cast("long").alias("chars"), F.sha2(F.col("text").cast("binary"), 256).alias("text_hash"),
+        F.lit(False).alias("first"))
 
 
 def inserted(counts: DataFrame) -> DataFrame:
@@ -55,6 +60,14 @@ def revised(before: DataFrame, after: DataFrame) -> DataFrame:
     return deleted(before).unionByName(inserted(after))
 
 
+def firsts_marked(counts: DataFrame) -> DataFrame:
+    """Changes that revise the counts of one document of each text, that of the smallest id, to mark it as the first."""
+    own = [c for c in counts.columns if c not in ("doc_id", "text_hash", "first")]
+    found = counts.where("text_hash is not null").groupBy("text_hash").agg(F.min(F.struct("doc_id", *own)).alias("of"))
+    before = found.select("of.*", "text_hash", F.lit(False).alias("first"))
+    return revised(before, before.withColumn("first", F.lit(True)))
+
+
 def _batches(spark: SparkSession, folder: str) -> DataFrame:
     try:
         return spark.read.schema(_STORED).parquet(folder)
@@ -73,12 +86,13 @@ def commit(folder: str, batch: str, changes: DataFrame) -> None:
     spark = changes.sparkSession
     if not _batches(spark, folder).where(F.col("batch") == batch).isEmpty():
         return
-    sums = [F.sum(F.col("sign") * (F.lit(1) if c == "documents" else F.col(c))).alias(c) for c in ("documents", "tokens", "chars")]
-    changes.groupBy(*KEYS).agg(*sums).write.parquet(f"{folder}/batch={batch}/attempt={uuid.uuid4().hex}")
+    added = {c: F.col("sign") * (F.lit(1) if c == "documents" else F.col(c)) for c in ("documents", "tokens", "chars")}
+    added |= {f"distinct_{c}": F.when(F.col("first"), n).otherwise(0) for c, n in added.items()}
+    changes.groupBy(*KEYS).agg(*[F.sum(added[c]).cast("long").alias(c) for c in SUMS]).write.parquet(f"{folder}/batch={batch}/attempt={uuid.uuid4().hex}")
 
 
 def totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents, tokens and characters by source, language and tokenizer, over all committed batches."""
+    """Documents, tokens and characters by source, language and tokenizer, of all documents and of distinct texts."""
     first = F.min("attempt").over(Window.partitionBy("batch"))
     added = _batches(spark, folder).withColumn("first", first).where("attempt = first")
-    return added.groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in ("documents", "tokens", "chars")]).where("documents <> 0 or tokens <> 0")
+    return added.groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in SUMS]).where("documents <> 0 or tokens <> 0")

@@ -15,6 +15,7 @@ from tabsight.llm.line_dedup import create_index, delete_documents, drop_shared_
 from tabsight.llm.minmax_dedup import near_duplicates
 from tabsight.llm.packing import best_fit, complete_bins, fewest_sequences, pack, sequences, token_pieces
 from tabsight.llm.quality import fit_quality, quality_score
+from tabsight.llm.queries import distinct_text_tokens
 from tabsight.llm.tokens import default_vocabulary, encoder
 from tabsight.llm.token_totals import commit, count_tokens, deleted, inserted, revised, totals
 
@@ -164,3 +165,12 @@ def test_token_totals_follow_signed_batches_once(spark, docs, tmp_path):
     assert last["documents"] == len(ROWS) - 1 and last["chars"] == first["chars"] - len(LONG) + 4
     commit(folder, "four", deleted(counts.where("doc_id is null or doc_id not in (5, 7)")))
     assert totals(spark, folder).first()["documents"] == 1
+
+
+def test_totals_hold_all_documents_and_tell_distinct_texts(spark, tmp_path):
+    rows = [(1, "one two", "a", "en"), (2, "one two", "b", "en"), (2, "one two", "b", "en"), (3, "three", "b", "en"), (4, None, "b", "en")]
+    spark.createDataFrame(rows, "doc_id long, text string, source string, lang string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = {r["source"]: r for r in distinct_text_tokens(spark, str(tmp_path)).collect()}
+    assert {k: (r["documents"], r["chars"]) for k, r in got.items()} == {"a": (1, 7), "b": (4, 19)}
+    assert {k: (r["distinct_documents"], r["distinct_chars"]) for k, r in got.items()} == {"a": (1, 7), "b": (1, 5)}
+    assert got["a"]["tokens"] == got["a"]["distinct_tokens"] and got["b"]["tokens"] == 2 * got["a"]["tokens"] + got["b"]["distinct_tokens"]
