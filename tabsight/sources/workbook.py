@@ -1,7 +1,7 @@
-"""Spreadsheet workbooks (.xlsx): the first sheet of every file in a folder as one typed table.
+"""Spreadsheet workbooks (.xlsx): the first sheet of every file as one typed table.
 
-Files are read with Spark's ``binaryFile`` source, so each workbook is parsed
-by the executor that reads it: ``mapInPandas`` opens the zip container and
+Workbooks come as rows of a path and its content, from a folder or any other
+table, so each is parsed by the executor that reads it: ``mapInPandas`` opens the zip container and
 walks the first sheet's XML (shared strings, inline strings, numbers and
 booleans), emitting one row per cell.  From there the rules are those of CSV
 uploads: the first row is the header (names trimmed), cells equal to a
@@ -89,24 +89,27 @@ def first_sheet_cells(content: bytes) -> list[tuple[int, int, str | None]]:
     return cells
 
 
-def workbook_cells(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
-    """One row per cell of the first sheet of every workbook in ``folder``: path, row_no, col_ordinal, value."""
+def workbook_files(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
+    """The workbooks in ``folder``: path, content."""
+    return spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder).select("path", "content")
+
+
+def workbook_cells(files: DataFrame) -> DataFrame:
+    """One row per cell of the first sheet of every workbook in ``files`` (path, content): path, row_no, col_ordinal, value."""
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(folder).select("path", "content")
 
     def parse(batches):
         for pdf in batches:
-            out = []
             for path, content in zip(pdf["path"], pdf["content"]):
-                out.extend((path, r, c, v) for r, c, v in first_sheet_cells(bytes(content)))
-            yield pd.DataFrame(out, columns=["path", "row_no", "col_ordinal", "value"])
+                yield pd.DataFrame([(path, *cell) for cell in first_sheet_cells(bytes(content))],
+                                   columns=["path", "row_no", "col_ordinal", "value"])
 
-    return files.mapInPandas(parse, CELL_SCHEMA)
+    return files.select("path", "content").mapInPandas(parse, CELL_SCHEMA)
 
 
-def workbook_table(spark: SparkSession, folder: str, pattern: str = "*.xlsx") -> DataFrame:
-    """All workbooks' first sheets stacked into one typed table, plus ``workbook`` and ``row_no``."""
-    cells = workbook_cells(spark, folder, pattern).cache()
+def workbook_table(files: DataFrame) -> DataFrame:
+    """The first sheets of all workbooks in ``files`` (path, content) stacked into one typed table, plus ``workbook`` and ``row_no``."""
+    cells = workbook_cells(files).cache()
     headers = cells.where(F.col("row_no") == 1).select(
         "path", "col_ordinal", strip_ws(F.col("value")).alias("col_name"))
     body = cells.where(F.col("row_no") > 1).join(headers, ["path", "col_ordinal"])
