@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from tabsight.llm.decontaminate import contamination
 from tabsight.llm.hidden_markov import score_texts
 from tabsight.llm.language import fit_language, identify
+from tabsight.llm.lexical_search import search
 from tabsight.llm.line_dedup import create_index, drop_shared_lines
 from tabsight.llm.minmax_dedup import near_duplicates
 from tabsight.llm.packing import pack, token_pieces
 from tabsight.llm.quality import fit_quality, quality_score
+from tabsight.llm.secrets import find_secrets
 from tabsight.llm.tables import fold, stored, table
 from tabsight.llm.token_totals import commit, count_tokens, firsts_marked, inserted, totals
 from tabsight.llm.vector_dedup import near_vectors
+from tabsight.llm.whitening import doubles, fit_whitening, usable, whiten
 from tabsight.session import job_dir
 
 #: Documents that score lower count as poor.
@@ -85,3 +88,40 @@ def distinct_text_tokens(spark: SparkSession, folder: str) -> DataFrame:
     commit(state, "arrivals", inserted(counts))
     commit(state, "firsts", firsts_marked(counts))
     return totals(spark, state)
+
+
+def whitened_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors on the 32 main components of their values in steps of 1/64, uncorrelated and of variance 1.
+
+    Vectors with entries too large to count in such steps are left out.  A
+    deviation beyond the largest 64-bit number is null.
+    """
+    vectors = table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("values"))
+    small = usable(vectors).where(F.forall("values", lambda c: F.abs(c) < 2**40))
+    steps = F.transform("values", lambda c: F.try_add(F.floor(64 * c.cast("double")), F.lit(1_000_000)))
+    model = fit_whitening(small.select("id", steps.alias("values")), 32)
+    if model is None:
+        return spark.createDataFrame([], "vec_id long, component int, n long, deviation long, whitened double, explained double, identity_error double")
+    projected, error = whiten(model)
+    sums = F.expr(f"array({', '.join(f'{s}L' for s in model.sums)})")
+    apart = F.zip_with("values", sums, lambda x, s: F.try_subtract(F.try_multiply(F.lit(model.n).cast("long"), x), s))
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, d: F.try_add(total, F.try_multiply(d, d)))
+    rows = model.rows.select("index", F.col("id").alias("vec_id"), deviation.alias("deviation")).join(projected, "index")
+    return rows.select("vec_id", "deviation", F.posexplode("whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(doubles(model.variances / model.total), F.col("at")).alias("explained"), F.lit(error).alias("identity_error"))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets of all documents: counts of the plain patterns, and the places of all."""
+    found = find_secrets(table(spark, folder, "documents").select("doc_id", "text"))
+    plain = F.filter("secrets", lambda s: s["kind"] != "named")
+    places = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    number = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", number("assign"), number("access"), number("hex"),
+                        F.sha2(places(plain).cast("binary"), 256).alias("base_sha256"), places("secrets").alias("spans"))
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best by their words."""
+    return search(table(spark, folder, "documents").select("doc_id", "text"), table(spark, folder, "benchmark"))
