@@ -36,6 +36,7 @@ from tabsight.operators.features import FEATURES, FeatureSpec, Preparation, Prep
 from tabsight.session import ensure_checkpointing
 
 LABEL = "__label"
+SCORE = "__score"
 
 
 @dataclass
@@ -245,20 +246,22 @@ def regression_candidates(trees: int = 100, forest_depth: int = 10, rounds: int
 
 @dataclass
 class FittedCandidate:
-    """Preparation plus learner fitted on some rows; ``predict`` adds a ``score`` column."""
+    """Preparation plus learner fitted on some rows; ``predict`` adds a ``__score`` column."""
 
     candidate: Candidate
     prep: PreparedModel
     model: object
     n_rows: int
 
-    def predict(self, df: DataFrame, positive_index: int = 1) -> DataFrame:
+    def predict(self, df: DataFrame, every_class: bool = False) -> DataFrame:
+        """The predicted value, or the probability of class 1 (with ``every_class`` the list of all)."""
         out = self.model.transform(self.prep.transform(df))
         if self.candidate.kind == "classification":
-            score = vector_to_array(F.col("probability"))[positive_index]
+            score = vector_to_array(F.col("probability"))
+            score = score if every_class else score[1]
         else:
             score = F.col("prediction")
-        return out.withColumn("score", score).drop(FEATURES, FEATURES + "_array", "probability", "rawPrediction", "prediction")
+        return out.withColumn(SCORE, score).drop(FEATURES, FEATURES + "_array", "probability", "rawPrediction", "prediction")
 
 
 # Iterative learners run one small job per pass; partitions are sized to the
@@ -302,12 +305,14 @@ def out_of_fold(
     k: int = 5,
     keep: Sequence[str] = (),
     parallelism: int = 5,
+    every_class: bool = False,
 ) -> tuple[DataFrame, list[dict]]:
     """Fit every candidate on each fold's complement and score the fold.
 
     ``folded`` has ``fold`` and ``__label``.  Returns the stacked predictions
     (``candidate, fold, keep..., __label, score``) and one status record per
-    candidate and fold (failed fits are reported, not dropped silently).
+    candidate and fold (failed fits are reported, not dropped silently).  With
+    ``every_class`` a score is the list of all classes' probabilities.
     """
     ensure_checkpointing(folded.sparkSession)
     workers = max(1, min(parallelism, k))
@@ -323,8 +328,8 @@ def out_of_fold(
             return cand, fold, None, 0, repr(exc)
         # Each fold's scores are stored as soon as its model exists, inside this
         # fold's own job; later passes over the stacked scores read them back.
-        pred = fitted.predict(test).select(
-            F.lit(cand.name).alias("candidate"), F.col("fold"), *keep, LABEL, "score").checkpoint(eager=True)
+        pred = fitted.predict(test, every_class).select(
+            F.lit(cand.name).alias("candidate"), F.col("fold"), *keep, LABEL, F.col(SCORE).alias("score")).checkpoint(eager=True)
         return cand, fold, pred, fitted.n_rows, None
 
     # Learners that issue many short jobs (linear models, boosting) share the
@@ -358,3 +363,17 @@ def fold_scores(stacked: DataFrame, kind: str) -> DataFrame:
         return s.select("candidate", "fold", F.col("n").alias("n_test"), F.col("auc").alias("score"))
     s = r2_by_group(stacked, LABEL, "score", ["candidate", "fold"])
     return s.select("candidate", "fold", F.col("n").alias("n_test"), F.col("r2").alias("score"))
+
+
+def class_fold_scores(stacked: DataFrame, folded: DataFrame) -> DataFrame:
+    """Per candidate and fold the mean ROC AUC of telling one class from the rest.
+
+    Classes count that occur both in the fold and outside it.
+    """
+    sizes = folded.groupBy("fold", F.col(LABEL).cast("int").alias("cls")).agg(F.count(F.lit(1)).alias("n"))
+    everywhere = sizes.groupBy("cls").agg(F.sum("n").alias("total"))
+    known = sizes.join(everywhere, "cls").where("total > n").select("fold", "cls")
+    each = stacked.select("candidate", "fold", F.posexplode("score").alias("cls", "score"), LABEL).withColumn(
+        "member", (F.col(LABEL) == F.col("cls")).cast("double"))
+    aucs = auc_by_group(each.join(F.broadcast(known), ["fold", "cls"]), "score", "member", ["candidate", "fold", "cls"])
+    return aucs.groupBy("candidate", "fold").agg(F.max("n").alias("n_test"), F.avg("auc").alias("score"))

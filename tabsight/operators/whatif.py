@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from tabsight.functions.coerce import as_double
 from tabsight.operators.features import raw_scaled_value
+from tabsight.operators.models import SCORE
 
 # Scenarios per pass: each one adds a score column and three aggregates to the
 # same scan; sixteen keep the generated code compact.
@@ -146,7 +147,7 @@ def model_effects(df: DataFrame, fitted, scenarios: Sequence[Scenario], columns:
     """
     rev = F.coalesce(revenue, F.lit(0.0)) if revenue is not None else F.lit(0.0)
     key = df.withColumn("__rev", rev)
-    base = fitted.predict(key).withColumnRenamed("score", "__o")
+    base = fitted.predict(key).withColumnRenamed(SCORE, "__o")
     results = []
     for start in range(0, len(scenarios), SCENARIO_BATCH):
         batch = scenarios[start:start + SCENARIO_BATCH]
@@ -160,8 +161,8 @@ def model_effects(df: DataFrame, fitted, scenarios: Sequence[Scenario], columns:
             exploded = exploded.withColumn(c, as_double(c) * F.col(f"__f_{i}"))
         scored = fitted.predict(exploded)
         results.append(scored.groupBy("scenario_id").agg(
-            F.count(F.lit(1)).alias("n"), F.avg("__o").alias("avg_o"), F.avg("score").alias("avg_s"),
-            F.stddev_pop(F.col("score") - F.col("__o")).alias("sd_delta"), F.stddev_pop("score").alias("sd_s"),
+            F.count(F.lit(1)).alias("n"), F.avg("__o").alias("avg_o"), F.avg(SCORE).alias("avg_s"),
+            F.stddev_pop(F.col(SCORE) - F.col("__o")).alias("sd_delta"), F.stddev_pop(SCORE).alias("sd_s"),
             F.avg("__rev").alias("mean_revenue")))
     out = results[0]
     for r in results[1:]:

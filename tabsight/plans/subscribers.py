@@ -24,8 +24,8 @@ from tabsight.operators.features import FeatureSpec, Preparation
 from tabsight.operators.folds import assign_folds
 from tabsight.operators.ordered import row_numbers
 from tabsight.operators.models import (
-    LABEL, classification_candidates, fit_candidate, fit_logistic, fold_scores, labelled, logistic_learner, out_of_fold,
-    training_frame,
+    LABEL, class_fold_scores, classification_candidates, fit_candidate, fit_logistic, fold_scores, labelled,
+    logistic_learner, out_of_fold, training_frame,
 )
 from tabsight.plans.common import reuse, write_result
 from tabsight.session import job_dir
@@ -412,16 +412,17 @@ def boosting_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _oof(spark, tables_dir, 2)
 
 
-def leaderboard(folded: DataFrame, spec: FeatureSpec, candidates, kind: str, k: int = FOLDS) -> DataFrame:
+def leaderboard(folded: DataFrame, spec: FeatureSpec, candidates, kind: str, k: int = FOLDS, classes: int = 2) -> DataFrame:
     """Mean and population std of fold scores per candidate, ranked, with a grade for the best."""
     spark = folded.sparkSession
-    stacked, status = out_of_fold(folded, spec, candidates, k=k)
+    stacked, status = out_of_fold(folded, spec, candidates, k=k, every_class=classes > 2)
     failed = {s["candidate"] for s in status if s["error"]}
     order = {c.name: i + 1 for i, c in enumerate(candidates)}
     cand_df = spark.createDataFrame([(c.name, order[c.name], c.name in failed) for c in candidates],
                                     "candidate string, candidate_order int, failed boolean")
     if stacked is not None:
-        agg = fold_scores(stacked, kind).groupBy("candidate").agg(
+        scores = class_fold_scores(stacked, folded) if classes > 2 else fold_scores(stacked, kind)
+        agg = scores.groupBy("candidate").agg(
             F.avg("score").alias("mean_score"), F.stddev_pop("score").alias("std_score"))
         board = cand_df.join(agg, "candidate", "left")
     else:

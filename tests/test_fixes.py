@@ -12,7 +12,7 @@ from tabsight.operators import roles as R
 from tabsight.operators.features import FeatureSpec, Preparation, fit_statistics
 from tabsight.operators.profile import column_summary
 from tabsight.operators.quantiles import approx_quantiles
-from tabsight.plans.analyze import analyze, text_target_as_number
+from tabsight.plans.analyze import analyze, number_classes
 from tabsight.plans.subscribers import _all_folds
 from tabsight.sources.tables import USAGE_LOG
 from tabsight.streaming import usage as S
@@ -75,10 +75,10 @@ def test_a_hundred_thousand_categories_are_joined(spark):
 @pytest.mark.parametrize(("values", "expected"), [(["Yes", " no", "Y", None], [1, 0, 1, None]), (["left", "Stayed", "left "], [0, 1, 0])])
 def test_text_targets_become_numbers(spark, values, expected):
     rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, gone string")
-    assert [r["gone"] for r in text_target_as_number(rows, "gone").orderBy("i").collect()] == expected
+    assert [r["gone"] for r in number_classes(rows, "gone")[0].orderBy("i").collect()] == expected
 
 
 def test_analysis_of_a_yes_no_target(spark, tmp_path):
     rows = spark.range(400).selectExpr("id", "cast(id % 20 as double) + rand(3) as score", "if(id % 20 < 8, 'Yes', 'No') as churned")
     found = analyze(rows, str(tmp_path / "out"), key="id", target="churned", trees=5, rounds=5, folds=3, shap=False)
-    assert found is not None
+    assert found.summary.first()["best_score"] > 0.95
