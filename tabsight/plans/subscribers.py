@@ -11,7 +11,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tabsight.functions.coerce import as_double, parse_number, parse_timestamp, strip_ws, yes_no
@@ -196,12 +196,15 @@ def welch_test(spark: SparkSession, tables_dir: str, max_columns: int = 8) -> Da
     return tested.select("column", "n_a", "n_b", "mean_a", "mean_b", "t", "df", "p_value", order.alias("__o")).orderBy("__o").drop("__o")
 
 
-def findings_from_welch(tested: DataFrame, columns: list[str], split_name: str = "early period vs recent period",
-                        by: tuple[str, ...] = ()) -> DataFrame:
-    """Drift findings (p < 0.05) with severity, direction, sentence and rank, told apart by the ``by`` columns if any."""
+def findings_from_welch(tested: DataFrame, columns: list[str], split_name: str | Column = "early period vs recent period",
+                        by: tuple[str, ...] = (), order: Column | None = None) -> DataFrame:
+    """Drift findings (p < 0.05) with severity, direction, sentence and rank, told apart by the ``by`` columns if any.
+
+    Ties go by ``order``, or by the place in ``columns``.
+    """
     pct = F.round(D.pct_change(F.col("mean_a"), F.col("mean_b")), 2)
     direction = F.when(F.col("mean_b") > F.col("mean_a"), "increased").otherwise("decreased")
-    order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column"))
+    order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column")) if order is None else order
     found = tested.where(F.col("p_value") < 0.05).select(
         *by,
         "column",
@@ -574,9 +577,9 @@ def strategy_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("confidence_pct").alias("confidence"), "risk", "composite_score", "beneficial")
 
 
-def ranked_strategies(strategies: DataFrame) -> DataFrame:
-    """Beneficial first, then composite score descending; ties by feature rank then change order."""
-    w = Window.orderBy(F.desc("beneficial"), F.desc("composite_score"), "feature_rank", "scenario_id")  # one row per strategy
+def ranked_strategies(strategies: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Beneficial first, then composite score descending; ties by feature rank then change order; told apart by ``by``."""
+    w = Window.partitionBy(*by).orderBy(F.desc("beneficial"), F.desc("composite_score"), "feature_rank", "scenario_id")  # one row per strategy
     return strategies.withColumn("rank", F.row_number().over(w).cast("int"))
 
 

@@ -27,7 +27,8 @@ TABLE = "upload_lines"
 UPLOAD = ["upload_id"]
 
 
-def _parsed(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+def parsed_uploads(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
+    """Headers, good lines and bad lines of all uploads."""
     lines = read_table(spark, tables_dir, TABLE)
     parts = C.parse_uploads(lines)
     parts["headers"] = parts["headers"].dropDuplicates(["upload_id"])
@@ -35,7 +36,7 @@ def _parsed(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def _cells(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, dict[str, DataFrame]]:
-    parts = _parsed(spark, tables_dir)
+    parts = parsed_uploads(spark, tables_dir)
     return C.cells(parts["good"], parts["headers"]), parts
 
 
@@ -54,7 +55,7 @@ def csv_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantined_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Data lines whose field count differs from their header's."""
-    return _parsed(spark, tables_dir)["bad"]
+    return parsed_uploads(spark, tables_dir)["bad"]
 
 
 def csv_column_types(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -75,7 +76,7 @@ def upload_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.round(F.col("n_unique") / F.greatest(F.col("count") - F.col("missing"), F.lit(1)), 4).alias("unique_ratio"))
 
 
-def _upload_summary(cells: DataFrame) -> DataFrame:
+def upload_summary(cells: DataFrame) -> DataFrame:
     """A column summary per upload, in the shape :func:`tabsight.operators.roles.assign_roles` reads."""
     types = C.column_types(cells).select("upload_id", "col_ordinal", "spark_type")
     typed = cells.join(types, ["upload_id", "col_ordinal"]).withColumn("tv", C.typed_value(F.col("value"), F.col("spark_type")))
@@ -101,14 +102,14 @@ def _upload_summary(cells: DataFrame) -> DataFrame:
 def upload_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Analysis role of every upload column after parsing and typing."""
     cells, _ = _cells(spark, tables_dir)
-    roles = R.assign_roles(_upload_summary(cells))
+    roles = R.assign_roles(upload_summary(cells))
     return roles.select("upload_id", F.col("ordinal").cast("int").alias("col_ordinal"), F.col("column").alias("col_name"),
                         "spark_type", "n", "u", "role")
 
 
 def revenue_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Header fields of each upload that could carry revenue."""
-    headers = _parsed(spark, tables_dir)["headers"]
+    headers = parsed_uploads(spark, tables_dir)["headers"]
     cols = headers.select("upload_id", F.posexplode("names").alias("pos", "col_name"))
     return cols.where(R.revenue_candidate_flag(F.col("col_name"))).select(
         "upload_id", (F.col("pos") + 1).cast("int").alias("col_ordinal"), "col_name")
@@ -150,12 +151,12 @@ def upload_intake(spark: SparkSession, tables_dir: str, parallelism: int = 4) ->
     """
     run = uuid.uuid4().hex[:12]
     root = job_dir(spark, "upload_intake", os.path.abspath(tables_dir))
-    parts = _parsed(spark, tables_dir)
+    parts = parsed_uploads(spark, tables_dir)
     headers = parts["headers"].cache()
     good = parts["good"]
     cells = C.cells(good, headers)
     types = C.column_types(cells).cache()
-    roles = R.assign_roles(_upload_summary(cells))
+    roles = R.assign_roles(upload_summary(cells))
     tasks = R.suggest_task(roles, UPLOAD, fallback=False)
 
     counts = good.groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from tabsight.operators import roles as R
-from tabsight.plans.uploads import _upload_summary
+from tabsight.plans.uploads import upload_summary
 from tabsight.sources import csv_lines as C
 from tabsight.sources.tables import UPLOAD_LINES
 
@@ -70,7 +70,7 @@ def test_types_follow_reader_rules(parsed):
 
 def test_roles_per_upload(parsed):
     _, cells = parsed
-    roles = {(r["upload_id"], r["column"]): r["role"] for r in R.assign_roles(_upload_summary(cells)).collect()}
+    roles = {(r["upload_id"], r["column"]): r["role"] for r in R.assign_roles(upload_summary(cells)).collect()}
     assert roles[(1, "flag")] == "boolean"
     assert roles[(1, "when")] == "datetime"
     assert roles[(2, "k")] == "id"
