@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tabsight.llm.tables import stored
@@ -15,9 +15,12 @@ from tabsight.llm.tables import stored
 BLOCK_MEMBERS = 1_000
 
 
-def _state(edges: DataFrame) -> tuple[int, int]:
-    row = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-    return row[0], row[1]
+def _links(df: DataFrame) -> tuple[DataFrame, tuple[int, int]]:
+    """``df`` (a, b) stored, with the number and the sum of hashes of its rows as seen while writing."""
+    seen = Observation()
+    hashes = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
+    kept = stored(df.observe(seen, F.count(F.lit(1)).alias("n"), hashes.alias("hashes")), "links")
+    return kept, (seen.get["n"], seen.get["hashes"])
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -27,21 +30,17 @@ def connected_components(links: DataFrame) -> DataFrame:
     smallest neighbour, until the links no longer change.  Each step is a map-side
     combined minimum per id and a join, so a node with many links isn't gathered.
     """
-    edges = stored(
-        links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(),
-        "edges",
-    )
-    before = _state(edges)
+    edges, before = _links(
+        links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
     while before[0]:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
-        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
+        large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b"))
         low = large.groupBy("a").agg(F.min("b").alias("m"))
         small = large.join(low, "a").select(F.explode(F.array(
             F.struct(F.col("b").alias("a"), F.col("m").alias("b")), F.struct(F.col("a"), F.col("m").alias("b")),
         )).alias("e")).select("e.a", "e.b").where("a <> b").distinct()
-        edges = stored(small, "edges")
-        after = _state(edges)
+        edges, after = _links(small)
         if after == before:
             break
         before = after
@@ -49,6 +48,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     return edges.select(F.col("a").alias("id"), F.col("b").alias("component")).unionByName(roots)
 
 
+def joined_components(found: DataFrame | None, links: DataFrame) -> DataFrame | None:
+    """Components (id, component) once ``links`` (a, b) are added to those already ``found``.
+
+    Links are taken between whole components, so little is left to solve after
+    the first time.
+    """
+    links, (n, _) = _links(links)
+    if not n:
+        return found
+    if found is None:
+        return stored(connected_components(links), "components")
+    for end in "ab":
+        of_end = found.select(F.col("id").alias(end), F.col("component").alias("c"))
+        links = links.join(of_end, end, "left").withColumn(end, F.coalesce("c", end)).drop("c")
+    merged = stored(connected_components(links), "components")
+    of = merged.select(F.col("id").alias("component"), F.col("component").alias("least"))
+    moved = found.join(of, "component", "left").select("id", F.coalesce("least", "component").alias("component"))
+    return stored(moved.unionByName(merged.join(found, "id", "left_anti")), "components")
+
+
 def shared_buckets(members: DataFrame) -> DataFrame:
     """The rows of ``members`` (bucket, id, size) whose bucket holds at least two ids."""
     shared = members.groupBy("bucket").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi")
@@ -144,8 +163,7 @@ def link_buckets(members: DataFrame, sets: DataFrame, percent: int, rounds: int
     compared with the others, which connects most of those that belong together;
     then only the members outside the largest component are compared with the rest.
     """
-    found, links = None, None
-    placed = members.withColumn("component", F.col("id"))
+    found, placed = None, members.withColumn("component", F.col("id"))
     for k in range(rounds):
         order = F.xxhash64("id", F.lit(k)) if k else F.col("id")
         pivots = placed.groupBy("bucket").agg(F.min(F.struct(order.alias("order"), "id", "size", "component")).alias("p")).select(
@@ -153,10 +171,10 @@ def link_buckets(members: DataFrame, sets: DataFrame, percent: int, rounds: int
         near = F.least("size", "pivot_size") * 100 >= F.greatest("size", "pivot_size") * percent
         pairs = placed.join(pivots, "bucket").where(near & (F.col("component") != F.col("pivot_component"))).select(
             F.least("id", "pivot_id").alias("a"), F.greatest("id", "pivot_id").alias("b"))
-        new = stored(similarities(stored(pairs.distinct(), "pairs"), sets, percent), "links")
-        links = new if links is None else links.unionByName(new)
-        found = stored(connected_components(links), "components")
+        found = joined_components(found, similarities(stored(pairs.distinct(), "pairs"), sets, percent))
+        if found is None:
+            continue
         placed = stored(members.join(found, "id", "left").select(
             "bucket", "id", "size", F.coalesce("component", "id").alias("component")), "buckets")
-    more = stored(stray_links(placed, sets, percent), "links")
-    return connected_components(links.unionByName(more))
+    found = joined_components(found, stray_links(placed, sets, percent))
+    return members.select("id", F.col("id").alias("component")).limit(0) if found is None else found

@@ -7,6 +7,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from tokenizers import Tokenizer
 
 from tabsight.llm.decontaminate import contamination, remove_passages
 from tabsight.llm.hidden_markov import score_texts
@@ -174,3 +175,11 @@ def test_totals_hold_all_documents_and_tell_distinct_texts(spark, tmp_path):
     assert {k: (r["documents"], r["chars"]) for k, r in got.items()} == {"a": (1, 7), "b": (4, 19)}
     assert {k: (r["distinct_documents"], r["distinct_chars"]) for k, r in got.items()} == {"a": (1, 7), "b": (1, 5)}
     assert got["a"]["tokens"] == got["a"]["distinct_tokens"] and got["b"]["tokens"] == 2 * got["a"]["tokens"] + got["b"]["distinct_tokens"]
+
+
+def test_long_runs_of_white_space_are_encoded_piece_by_piece():
+    with open(default_vocabulary(), "rb") as file:
+        encode = encoder(file.read())
+    whole = Tokenizer.from_file(default_vocabulary().replace(".tiktoken", ".json"))
+    for text in ("a" + " " * 1_000_000 + "b", "\t" * 1_000_000, "\n" * 1_000_000 + "1", "w" + " \n\t\r　" * 30_000 + " x", "q" + "\x1f" * 20_000 + " r"):
+        assert encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
