@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from tabsight.functions.coerce import is_boolean_token, parse_timestamp
 from tabsight.operators import roles as R
 from tabsight.sources import csv_lines as C
+from tabsight.sources.names import unique_names
 from tabsight.session import job_dir
 from tabsight.sources.tables import read_table
 
@@ -115,21 +116,6 @@ def revenue_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
         "upload_id", (F.col("pos") + 1).cast("int").alias("col_ordinal"), "col_name")
 
 
-def _unique_names(names: list[str]) -> list[str]:
-    """Column names that differ in more than case from each other and from the two that every typed table has."""
-    taken = {"upload_id", "line_no"}
-    out = []
-    for n in names:
-        base = name = n or "unnamed"
-        k = 0
-        while name.lower() in taken:
-            k += 1
-            name = f"{base}.{k}"
-        taken.add(name.lower())
-        out.append(name)
-    return out
-
-
 def _written(spark: SparkSession, manifest: str) -> DataFrame:
     """Upload ids already named in the manifest (empty before the first run)."""
     try:
@@ -187,7 +173,7 @@ def upload_intake(spark: SparkSession, tables_dir: str, parallelism: int = 4) ->
 
     def write_layout(item: tuple[str, list[tuple[str, str]]]) -> None:
         tag, columns = item
-        names = _unique_names([n for n, _ in columns])
+        names = unique_names([n for n, _ in columns])
         path = f"{root}/tables/layout={tag}/attempt={run}"
         members = pending.where(F.col("layout") == tag).select("upload_id")
         rows = good.join(members, "upload_id", "left_semi")
