@@ -24,7 +24,7 @@ from tabsight.operators.features import FeatureSpec, Preparation
 from tabsight.operators.folds import assign_folds
 from tabsight.operators.ordered import row_numbers
 from tabsight.operators.models import (
-    LABEL, class_fold_scores, classification_candidates, fit_candidate, fit_logistic, fold_scores, labelled,
+    LABEL, FittedCandidate, class_fold_scores, classification_candidates, fit_candidate, fit_logistic, fold_scores, labelled,
     logistic_learner, out_of_fold, training_frame,
 )
 from tabsight.plans.common import reuse, write_result
@@ -441,20 +441,25 @@ def leaderboard(folded: DataFrame, spec: FeatureSpec, candidates, kind: str, k:
     return ranked.withColumn("grade", F.when((F.col("rank") == 1) & (F.col("status") == "ok"), grade))
 
 
-def model_leaderboard(spark: SparkSession, tables_dir: str, trees: int = 100, rounds: int = 100) -> DataFrame:
-    """Cross-validated ROC AUC of the churn candidates; the best is refitted on all rows and saved."""
+def _compared_models(spark: SparkSession, tables_dir: str, trees: int = 100, rounds: int = 100) -> tuple[DataFrame, FittedCandidate | None]:
+    """The leaderboard of the churn candidates and the best one, refitted on all labelled rows; both are written."""
     folded = _folded(spark, tables_dir).cache()
     cands = classification_candidates(trees=trees, rounds=rounds)
     board = leaderboard(folded, CHURN_SPEC, cands, "classification").cache()
     best = board.where("rank = 1 and status = 'ok'").select("candidate").first()
-    out_dir = job_dir(spark, "model_leaderboard", tables_dir, fresh=True)
+    out_dir, fitted = job_dir(spark, "model_leaderboard", tables_dir, fresh=True), None
     if best is not None:
         cand = next(c for c in cands if c.name == best["candidate"])
         fitted = fit_candidate(cand, folded, CHURN_SPEC)
         fitted.prep.write().save(f"{out_dir}/best_preparation")
         fitted.model.write().save(f"{out_dir}/best_model")
     board.write.mode("errorifexists").parquet(f"{out_dir}/leaderboard")
-    return spark.read.parquet(f"{out_dir}/leaderboard").select(
+    return spark.read.parquet(f"{out_dir}/leaderboard"), fitted
+
+
+def model_leaderboard(spark: SparkSession, tables_dir: str, trees: int = 100, rounds: int = 100) -> DataFrame:
+    """Cross-validated ROC AUC of the churn candidates; the best is refitted on all rows and saved."""
+    return _compared_models(spark, tables_dir, trees, rounds)[0].select(
         "candidate", "candidate_order", "mean_score", "std_score", "status", "rank", "grade").orderBy("rank")
 
 
@@ -596,18 +601,60 @@ def strategy_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     return write_result(spark, out, "strategy_ranking", "strategies", tables_dir).select(*cols).orderBy("rank")
 
 
-def scenario_table_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each listed scenario's combined changes applied to all subscribers and scored."""
-    fit = churn_model(spark, tables_dir)
-    scen = W.scenarios_from_table(read_table(spark, tables_dir, "scenarios"), NUMERIC)
-    eff = W.linear_effects(subscribers(spark, tables_dir), fit, scen, revenue=_revenue())
-    applied = spark.createDataFrame([(s.scenario_id, s.n_applied) for s in scen], "scenario_id bigint, n_applied int")
+def _scenario_figures(effects: DataFrame, scenarios: list[W.Scenario]) -> DataFrame:
+    applied = effects.sparkSession.createDataFrame([(s.scenario_id, s.n_applied) for s in scenarios], "scenario_id bigint, n_applied int")
     d = F.col("avg_s") - F.col("avg_o")
     rows = F.floor(F.abs(d) * F.col("n")).cast("bigint")
-    return eff.join(applied, "scenario_id").select(
+    return effects.join(applied, "scenario_id").select(
         "scenario_id", "n_applied",
         F.round(F.col("avg_o") * 100, 2).alias("orig_outcome"), F.round(F.col("avg_s") * 100, 2).alias("new_outcome"),
         F.round(d / F.greatest(F.abs(F.col("avg_o")), F.lit(1e-9)) * 100, 2).alias("outcome_delta_pct"),
         rows.alias("rows_affected"), F.round(rows * F.col("mean_revenue"), 2).alias("revenue_impact"),
         F.round(1 - F.col("sd_delta"), 3).alias("confidence"), (d < 0).alias("beneficial"),
     ).orderBy("scenario_id")
+
+
+def scenario_table_effects(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listed scenario's combined changes applied to all subscribers and scored."""
+    scen = W.scenarios_from_table(read_table(spark, tables_dir, "scenarios"), NUMERIC)
+    eff = W.linear_effects(subscribers(spark, tables_dir), churn_model(spark, tables_dir), scen, revenue=_revenue())
+    return _scenario_figures(eff, scen)
+
+
+def winning_model_scenarios(spark: SparkSession, tables_dir: str, trees: int = 100, rounds: int = 100) -> DataFrame:
+    """The same scenarios scored by the churn model that won the comparison, of whatever kind."""
+    best = _compared_models(spark, tables_dir, trees, rounds)[1]
+    if best is None:
+        raise RuntimeError("no churn model could be fitted")
+    if best.candidate.name == "logistic_regression":
+        found = scenario_table_effects(spark, tables_dir)
+    else:
+        scen = W.scenarios_from_table(read_table(spark, tables_dir, "scenarios"), NUMERIC)
+        found = _scenario_figures(W.model_effects(subscribers(spark, tables_dir), best, scen, NUMERIC, revenue=_revenue()), scen)
+    return found.select("scenario_id", F.lit(best.candidate.name).alias("model"), *found.columns[1:])
+
+
+def retention_actions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every subscriber who hasn't left, the single change of one figure that lowers their churn probability most.
+
+    A subscriber whom no change helps keeps their row, without a named change.
+    """
+    fit = churn_model(spark, tables_dir)
+    rows = subscribers(spark, tables_dir).where(F.coalesce(TARGET, F.lit(0)) == 0).dropDuplicates([KEY])
+    weight, margin = dict(zip(fit.names, fit.coefficients, strict=True)), F.col("__margin")
+    tried = [(c, d) for c in NUMERIC for d in W.DEFAULT_DELTAS]
+    share = lambda m: F.lit(1.0) / (F.lit(1.0) + F.exp(-m))
+
+    def changed(c: str, delta: float) -> Column:
+        moved = fit.prep.scaled_expr(c, as_double(c) * (1 + delta / 100)) - fit.prep.scaled_expr(c)
+        return share(margin + F.lit(weight[c]) * moved)
+
+    options = [F.struct(share(margin).alias("p"), F.lit(-1).alias("k"))]
+    options += [F.struct(changed(c, d).alias("p"), F.lit(k).alias("k")) for k, (c, d) in enumerate(tried)]
+    best = fit.prep.with_codes(rows).withColumn("__margin", fit.margin()).select(
+        KEY, share(margin).alias("probability"), F.array_min(F.array(*options)).alias("best"), F.coalesce(_revenue(), F.lit(0.0)).alias("revenue"))
+    named = lambda values: F.when(F.col("best.k") >= 0, F.get(F.array(*map(F.lit, values)), F.col("best.k")))
+    return write_result(spark, best.select(
+        KEY, "probability", named([c for c, _ in tried]).alias("feature"), named([d for _, d in tried]).alias("delta_pct"),
+        F.col("best.p").alias("best_probability"), ((F.col("probability") - F.col("best.p")) * F.col("revenue")).alias("saved_revenue")),
+        "retention_actions", "contacts", tables_dir)
