@@ -9,6 +9,7 @@ scaled) plus plan, tickets, discount and country (numbered categories).
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -19,6 +20,7 @@ from tabsight.operators import drift as D
 from tabsight.operators import profile as P
 from tabsight.operators import roles as R
 from tabsight.operators import whatif as W
+from tabsight.operators.backtest import backtest
 from tabsight.operators.evaluate import auc_by_group
 from tabsight.operators.features import FeatureSpec, Preparation
 from tabsight.operators.folds import assign_folds
@@ -28,6 +30,7 @@ from tabsight.operators.models import (
     logistic_learner, out_of_fold, training_frame,
 )
 from tabsight.plans.common import reuse, write_result
+from tabsight.plans.usage import subscriber_usage_table
 from tabsight.session import job_dir
 from tabsight.sources.tables import read_table
 
@@ -43,6 +46,8 @@ CHURN_SPEC = FeatureSpec(
     categorical=("plan_type", "support_tickets", "discount_pct", "country"),
     numeric_categorical=("support_tickets",),
 )
+#: What a subscriber's usage events add up to.
+USAGE = ("events", "events_30d", "active_days", "features_used", "total_minutes", "failed_share")
 FOLDS = 5
 SEED = 42
 
@@ -405,6 +410,43 @@ def calibration_table(spark: SparkSession, tables_dir: str, bins: int = 10) -> D
         (F.col("churned") / F.when(F.col("n") > 0, F.col("n"))).alias("observed_rate")).orderBy("bin")
 
 
+def signup_backtest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per signup month, how well a churn model learnt from earlier signups alone foresees the month's churn."""
+    month = F.trunc(parse_timestamp(SIGNUP).cast("date"), "month")
+    return backtest(subscribers(spark, tables_dir), CHURN_SPEC, TARGET, month).withColumnRenamed("period", "month")
+
+
+def _with_values(rows: DataFrame, spec: FeatureSpec) -> FeatureSpec:
+    """The features that have a value in some row."""
+    values = {c: yes_no(c) if c in spec.yes_no else as_double(c) for c in spec.scaled} | {c: F.col(c) for c in spec.categorical}
+    found = rows.agg(*[F.count(v).alias(c) for c, v in values.items()]).first()
+    return FeatureSpec(*[tuple(c for c in own if found[c]) for own in (spec.numeric, spec.yes_no, spec.categorical, spec.numeric_categorical)])
+
+
+def usage_churn_lift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether product usage improves the churn model: both models learn from the earlier signups and are tested on the later ones.
+
+    The importance of every feature in both models is written as a result table.
+    """
+    rows = labelled(subscriber_usage_table(spark, tables_dir), TARGET).withColumn("signup_ts", parse_timestamp(SIGNUP))
+    halves = D.split_halves(rows.where("signup_ts is not null"), order_by=["signup_ts", KEY]).checkpoint()
+    train, test = halves.where("half = 'early'"), halves.where("half = 'late'")
+    classes, n_test = train.agg(F.count_distinct(LABEL)).first()[0], test.count()
+    sets = {"subscriber": CHURN_SPEC, "subscriber_and_usage": replace(CHURN_SPEC, numeric=NUMERIC + USAGE)}
+    results, importances = [], []
+    for name, spec in sets.items():
+        spec, auc = _with_values(train, spec), None
+        if classes == 2:
+            fit = fit_logistic(train, spec, TARGET)
+            importances += [(name, feature, share) for feature, share in fit.importances()]
+            scored = auc_by_group(fit.prep.with_codes(test).select(fit.score().alias("score"), LABEL), "score", LABEL).first()
+            auc = scored["auc"] if scored else None
+        results.append((name, len(spec.names), train.count(), n_test, auc))
+    write_result(spark, spark.createDataFrame(importances, "feature_set string, feature string, importance double"),
+                 "usage_churn_lift", "importances", tables_dir)
+    return spark.createDataFrame(results, "feature_set string, n_features int, n_train long, n_test long, auc double")
+
+
 def forest_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Out-of-fold churn probabilities of a 100-tree random forest."""
     return _oof(spark, tables_dir, 1)

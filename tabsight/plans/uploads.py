@@ -14,14 +14,16 @@ import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tabsight.functions.coerce import is_boolean_token, parse_timestamp
+from tabsight.functions.coerce import is_boolean_token, parse_timestamp, strip_ws
+from tabsight.functions.stats import welch
+from tabsight.operators import drift as D
 from tabsight.operators import roles as R
 from tabsight.sources import csv_lines as C
 from tabsight.sources.names import unique_names
-from tabsight.session import job_dir
+from tabsight.session import ensure_checkpointing, job_dir
 from tabsight.sources.tables import read_table
 
 TABLE = "upload_lines"
@@ -116,6 +118,42 @@ def revenue_candidates(spark: SparkSession, tables_dir: str) -> DataFrame:
         "upload_id", (F.col("pos") + 1).cast("int").alias("col_ordinal"), "col_name")
 
 
+def upload_changes(spark: SparkSession, tables_dir: str, min_count: int = 20) -> DataFrame:
+    """Every column of every upload against the previous upload with the same header names: type, gaps and mean.
+
+    Means are tested where both columns are numbers.  A column without good lines has neither type nor share of gaps.
+    """
+    ensure_checkpointing(spark)
+    lines = read_table(spark, tables_dir, TABLE)
+    cells, parts = _cells(spark, tables_dir)
+    at = lines.where("line_no = 1").groupBy("upload_id").agg(F.min("uploaded_at").alias("uploaded_at"))
+    same_layout = Window.partitionBy("names").orderBy("uploaded_at", "upload_id")  # one row per upload
+    pairs = parts["headers"].join(at, "upload_id").select(
+        "upload_id", "names", F.lag("upload_id").over(same_layout).alias("previous_id")).where("previous_id is not null")
+    columns = pairs.select("upload_id", "previous_id", F.posexplode("names").alias("at", "col_name")).select(
+        "upload_id", "previous_id", (F.col("at") + 1).cast("int").alias("col_ordinal"), "col_name")
+
+    x = strip_ws("value").try_cast("double")
+    steady = F.min(x) == F.max(x)  # rounding in the sums would tell equal columns apart
+    moments = cells.groupBy("upload_id", "col_ordinal").agg(
+        F.count(x).alias("n"), F.when(steady, F.min(x)).otherwise(F.avg(x)).alias("mean"),
+        F.when(steady, 0.0).otherwise(F.var_samp(x)).alias("var"))
+    types = C.column_types(cells).select(
+        "upload_id", "col_ordinal", F.col("spark_type").alias("type"), ((F.col("n_cells") - F.col("n_values")) / F.col("n_cells")).alias("missing"))
+    known = types.join(moments, ["upload_id", "col_ordinal"])
+    known = known.select("upload_id", "col_ordinal", F.struct("type", "missing", "n", "mean", "var").alias("of")).checkpoint()
+    both = columns.join(known.withColumnRenamed("of", "b"), ["upload_id", "col_ordinal"], "left").join(
+        known.select(F.col("upload_id").alias("previous_id"), "col_ordinal", F.col("of").alias("a")), ["previous_id", "col_ordinal"], "left")
+    numbers = F.col("a.type").isin("bigint", "double") & F.col("b.type").isin("bigint", "double")
+    tested = numbers & (F.col("a.n") >= min_count) & (F.col("b.n") >= min_count)
+    p = welch(*[F.col(f"{side}.{c}") for side in "ab" for c in ("n", "mean", "var")])["p_value"]
+    return both.withColumn("p", F.when(tested, p)).select(
+        "upload_id", "col_ordinal", "col_name", "previous_id", F.col("a.type").alias("type_before"), F.col("b.type").alias("type_after"),
+        F.col("a.missing").alias("missing_before"), F.col("b.missing").alias("missing_after"),
+        F.when(tested, F.round("a.mean", 4)).alias("mean_before"), F.when(tested, F.round("b.mean", 4)).alias("mean_after"),
+        F.round("p", 4).alias("p_value"), D.severity(F.col("p")).alias("severity")).orderBy("upload_id", "col_ordinal")
+
+
 def _written(spark: SparkSession, manifest: str) -> DataFrame:
     """Upload ids already named in the manifest (empty before the first run)."""
     try:

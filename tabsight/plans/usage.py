@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from tabsight.functions.coerce import as_double
 from tabsight.operators import drift as D
 from tabsight.operators import profile as P
+from tabsight.operators import summaries as S
 from tabsight.operators.quantiles import approx_quantiles as approx_q
 from tabsight.operators.quantiles import exact_quantiles
 from tabsight.plans.common import write_result
+from tabsight.session import job_dir
 from tabsight.sources.tables import read_table
 
 TABLE = "usage_log"
@@ -132,6 +134,15 @@ def data_health_trend(spark: SparkSession, tables_dir: str, needs_attention: flo
         share < needs_attention, "Clean").otherwise("Needs attention").alias("health")).orderBy("day", "column")
 
 
+def rolling_usage_profile(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """Usage per feature over the 30 dates up to each date of arrival, merged from stored daily summaries."""
+    folder = f"{job_dir(spark, 'usage_summaries', tables_dir, fresh=True)}/days"
+    S.add_days(usage(spark, tables_dir), folder, "received_ts", GROUP, "sub_id", MEASURE)
+    return S.rolling(spark.read.parquet(folder), days).select(
+        "day", F.col("group").alias(GROUP), "events", F.col("missing").alias("minutes_missing"),
+        F.col("distinct_keys").alias("active_subscribers"), F.col("median").alias("median_minutes")).orderBy("day", GROUP)
+
+
 def subscriber_usage_table(spark: SparkSession, tables_dir: str, recent_days: int = 30) -> DataFrame:
     """Every subscriber once with what their usage events add up to, as one wide table to analyse.
 

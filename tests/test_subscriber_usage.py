@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 import pandas as pd
+from pyspark.sql import functions as F
 
+from tabsight.plans import subscribers
 from tabsight.plans.usage import subscriber_usage_table
+from tabsight.sources.tables import read_table
 
 
 def test_usage_per_subscriber_as_in_pandas(spark, sf0001):
@@ -27,3 +30,16 @@ def test_usage_per_subscriber_as_in_pandas(spark, sf0001):
         assert pd.isna(row["total_minutes"]) if minutes.empty else abs(row["total_minutes"] - minutes.sum()) < 1e-6
         assert abs(row["failed_share"] - e["outcome"].isin(["error", "timeout"]).mean()) < 1e-12
         assert row["last_event_ts"] == e["event_ts"].max()
+
+
+def test_usage_is_tested_on_later_signups(spark, sf001, tmp_path):
+    got = {r["feature_set"]: r for r in subscribers.usage_churn_lift(spark, sf001).collect()}
+    plain, joined = got["subscriber"], got["subscriber_and_usage"]
+    assert (plain["n_features"], joined["n_features"]) == (9, 15)
+    assert plain["n_train"] == joined["n_train"] and 0 <= plain["n_test"] - plain["n_train"] <= 1
+    assert 0.5 < plain["auc"] < 1 and 0.5 < joined["auc"] < 1
+    for name in ("subscribers", "usage_log"):
+        rows = read_table(spark, sf001, name)
+        rows = rows.withColumn("churn_flag", F.lit(1).cast("long")) if name == "subscribers" else rows
+        rows.write.parquet(str(tmp_path / f"{name}.parquet"))
+    assert [r["auc"] for r in subscribers.usage_churn_lift(spark, str(tmp_path)).collect()] == [None, None]

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 
 from tabsight.operators import roles as R
-from tabsight.plans.uploads import upload_summary
+from tabsight.plans.uploads import upload_changes, upload_summary
 from tabsight.sources import csv_lines as C
 from tabsight.sources.tables import UPLOAD_LINES
 
@@ -119,3 +119,19 @@ def test_intake_keeps_clashing_headers_and_long_integers(spark, tmp_path):
     table = spark.read.parquet(path).orderBy("line_no")
     assert table.columns == ["line_no", "ID", "id.1", "line_no.1", "long"]
     assert [tuple(r) for r in table.collect()] == [(2, 1, 2, 3, "12345678901234567890"), (3, 4, 5, 6, "7")]
+
+
+def test_uploads_are_compared_with_the_one_before(spark, tmp_path):
+    first = ["a, b ,c", *[f"{i},0.1,x" for i in range(40)]]
+    moved = ["a,b,c", *[f"{i + 30},{0.1 if i else ''},{i}" for i in range(40)]]
+    other = ["a,b", "1,2"]
+    files = [("1.csv", first), ("2.csv", first), ("3.csv", other), ("4.csv", moved), ("5.csv", ["a,b,c"])]
+    _lines(spark, files).write.parquet(str(tmp_path / "upload_lines.parquet"))
+    got = {(r["upload_id"], r["col_name"]): r for r in upload_changes(spark, str(tmp_path)).collect()}
+    assert sorted(got) == [(u, c) for u in (2, 4, 5) for c in "abc"]
+    assert [got[2, c]["severity"] for c in "abc"] == [None] * 3 and got[2, "b"]["p_value"] is None and got[2, "a"]["p_value"] == 1
+    shifted = got[4, "a"]
+    assert (shifted["previous_id"], shifted["mean_before"], shifted["mean_after"], shifted["severity"]) == (2, 19.5, 49.5, "high")
+    assert (got[4, "b"]["missing_before"], got[4, "b"]["missing_after"], got[4, "b"]["severity"]) == (0, 1 / 40, None)
+    assert (got[4, "c"]["type_before"], got[4, "c"]["type_after"], got[4, "c"]["mean_after"]) == ("string", "bigint", None)
+    assert got[5, "a"]["previous_id"] == 4 and got[5, "a"]["type_after"] is None and got[5, "a"]["missing_after"] is None
