@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 START, END = "<|im_start|>", "<|im_end|>"
 _TURN = re.compile(r"<\|im_start\|>(.*?)\n(.*?)<\|im_end\|>\n", re.DOTALL)
+_LONE_SURROGATE = re.compile("[\ud800-\udfff]")
 _TURNS = pa.list_(pa.struct([("role", pa.string()), ("text", pa.string())]))
 
 
@@ -66,23 +67,28 @@ def fingerprint(paths: set[str] | list[str]) -> str:
 def canonical_turns(record: str | Column, mappings: tuple[Mapping, ...] = MAPPINGS) -> Column:
     """Turns (array of role and text) of JSON records; null for a layout without a mapping and for broken JSON.
 
-    Null texts and roles become empty ones. A user's empty second field adds no turn.
+    Fields that no mapping names, such as ids, don't count for the layout.  Null
+    and missing texts and roles become empty ones, and halves of surrogate pairs,
+    which no text can hold, U+FFFD.  A user's empty second field adds no turn.
     """
     known = {fingerprint(m.paths()): m for m in mappings}
+    named = {path for m in mappings for path in m.paths()}
 
     def turns(text: str | None) -> list[dict[str, str]] | None:
         try:
             value = json.loads(text or "")
         except ValueError:
             return None
-        mapping = known.get(fingerprint(field_paths(value)))
+        mapping = known.get(fingerprint(field_paths(value) & named))
         if mapping is None:
             return None
         if mapping.items:
-            found = [(x[mapping.role], x[mapping.text]) for x in value[mapping.items]]
+            if not all(isinstance(x, dict) for x in value[mapping.items]):
+                return None
+            found = [(x.get(mapping.role), x.get(mapping.text)) for x in value[mapping.items]]
         else:
             found = [(role, value[field]) for role, field in mapping.turns if value[field] or field != "input"]
-        as_text = lambda x: x if isinstance(x, str) else "" if x is None else json.dumps(x)
+        as_text = lambda x: _LONE_SURROGATE.sub("\ufffd", x) if isinstance(x, str) else "" if x is None else json.dumps(x)
         return [{"role": ROLES.get(as_text(r), as_text(r)), "text": as_text(t)} for r, t in found]
 
     @F.arrow_udf("array<struct<role: string, text: string>>")
@@ -110,14 +116,20 @@ def _unescape_role(role: str) -> str:
 
 
 def format_turns(turns: str | Column) -> Column:
-    """struct<text, loss>: the formatted conversation, and the spans (start, length in characters) of assistant texts."""
+    """struct<text, loss>: the formatted conversation, and the spans (start, length in characters) of assistant texts.
+
+    Null turns stay null, unlike a conversation without turns, which is an empty text.
+    """
 
     @F.arrow_udf("struct<text: string, loss: array<struct<start: long, length: long>>>")
     def write(conversations: pa.Array) -> pa.Array:
         out = []
         for conversation in conversations.to_pylist():
+            if conversation is None:
+                out.append(None)
+                continue
             parts, loss, size = [], [], 0
-            for turn in conversation or []:
+            for turn in conversation:
                 head, body = f"{START}{_escape_role(turn['role'])}\n", escape(turn["text"])
                 if turn["role"] == "assistant":
                     loss.append({"start": size + len(head), "length": len(body)})
@@ -165,6 +177,9 @@ def conversation_records(rows: DataFrame) -> DataFrame:
 
 
 def format_conversations(records: DataFrame) -> DataFrame:
-    """``records`` with a JSON column ``record``, formatted: adds the columns formatted and loss, or replaces them."""
+    """``records`` with a JSON column ``record``, formatted: adds the columns formatted and loss, or replaces them.
+
+    Both are null for a record whose layout has no mapping.
+    """
     out = records.withColumn("__out", format_turns(canonical_turns("record")))
     return out.withColumns({"formatted": F.col("__out.text"), "loss": F.col("__out.loss")}).drop("__out")

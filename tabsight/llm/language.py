@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tabsight.llm.hashing import blocks
 
-#: The model is fitted on at most this many documents, chosen by a hash of their id.
+#: The model is fitted on at most this many documents, chosen by a hash of their id, evenly over the languages.
 MAX_LABELLED = 4_000
 BUCKETS, DIMENSIONS = 1 << 14, 16
 #: Share of right predictions that the rejection score may cost.
@@ -73,10 +73,30 @@ def _train(rows: list[tuple[np.ndarray, np.ndarray]], y: np.ndarray, classes: in
     return embed @ out
 
 
+def even_shares(sizes: dict[str, int], total: int) -> dict[str, float]:
+    """The share to draw of each language, so that about ``total`` rows are drawn, as evenly over the languages as their sizes allow."""
+    shares, left = {}, total
+    for i, (lang, n) in enumerate(sorted(sizes.items(), key=lambda x: x[1])):
+        drawn = min(n, left / (len(sizes) - i))
+        shares[lang] = drawn / n
+        left -= drawn
+    return shares
+
+
 def fit_language(docs: DataFrame, max_labelled: int = MAX_LABELLED) -> LanguageModel:
-    """Fit on whole texts of ``docs`` (doc_id, text, lang), ``max_labelled`` at most; null languages are left out."""
-    chosen = docs.where("lang is not null and doc_id is not null").select("doc_id").orderBy(
-        F.xxhash64("doc_id"), "doc_id").limit(max_labelled).distinct()
+    """Fit on whole texts of ``docs`` (doc_id, text, lang), ``max_labelled`` at most; null languages are left out.
+
+    The texts are drawn evenly over the languages, so that a rare one is learnt too.
+    Without any language every text is "und".
+    """
+    known = docs.where("lang is not null and doc_id is not null").select("doc_id", "lang")
+    shares = even_shares({r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}, max_labelled)
+    if not shares:
+        return LanguageModel([UNDETERMINED], np.zeros((BUCKETS, 1), dtype=np.float32))
+    drawn = docs.sparkSession.createDataFrame(list(shares.items()), "lang string, share double")
+    at_random = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) / F.lit(1 << 40)
+    chosen = known.join(F.broadcast(drawn), "lang").select("doc_id", (at_random / F.col("share")).alias("turn")).where(
+        "turn < 1").orderBy("turn", "doc_id").limit(max_labelled).select("doc_id").distinct()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -88,8 +108,6 @@ def fit_language(docs: DataFrame, max_labelled: int = MAX_LABELLED) -> LanguageM
 
     found = docs.where("lang is not null").join(F.broadcast(chosen), "doc_id").select("lang", "text").mapInArrow(
         run, "lang string, at binary, share binary").collect()
-    if not found:
-        raise ValueError("no document with a language to learn from")
     languages = sorted({r["lang"] for r in found})
     y = np.array([languages.index(r["lang"]) for r in found])
     rows = [(np.frombuffer(r["at"], np.uint16), np.frombuffer(r["share"], np.float32)) for r in found]
@@ -125,8 +143,9 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     letters = F.coalesce(F.col("text").rlike("\\p{L}"), F.lit(False))
     out = docs.withColumns({"__found": predict("text"), "__letters": letters})
+    told = F.col("__letters") & (F.col("__found.lang") != UNDETERMINED)
     return out.withColumns({
         "lang_pred": F.when(F.col("__letters"), F.col("__found.lang")).otherwise(UNDETERMINED),
-        "lang_score": F.when(F.col("__letters"), F.col("__found.score")).otherwise(0.0),
-        "lang_accepted": F.col("__letters") & (F.col("__found.score") >= model.reject_below),
+        "lang_score": F.when(told, F.col("__found.score")).otherwise(0.0),
+        "lang_accepted": told & (F.col("__found.score") >= model.reject_below),
     }).drop("__found", "__letters")

@@ -122,6 +122,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABE
     """Fit on whole texts of ``docs`` (doc_id, text) that ``labels`` (doc_id, label 0 or 1) covers, ``max_labelled`` at most.
 
     Null labels are ignored; a document labelled several times gets its mean label.
+    Without any labelled document every text scores 0.5.
     """
     chosen = labels.where("doc_id is not null and label is not null").groupBy("doc_id").agg(
         F.avg("label").alias("label")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled)
@@ -135,10 +136,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABE
 
     rows = docs.select("doc_id", F.col("text").cast("binary").alias("text")).join(F.broadcast(chosen), "doc_id").select(
         "label", "text").mapInArrow(run, "label double, x binary").collect()
+    model = AttentionClassifier()
     if not rows:
-        raise ValueError("no labelled document to learn from")
+        model.w["out"][:] = 0
+        return model
     bags = np.array([len(r["x"]) // (4 * FEATURES) for r in rows])
-    model = AttentionClassifier()
     x = np.frombuffer(b"".join(r["x"] for r in rows), dtype=np.float32).reshape(-1, FEATURES)
     model.fit(x, bags, np.array([r["label"] for r in rows]))
     return model

@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabsight.llm.tokens import default_vocabulary, encoder
@@ -24,6 +24,7 @@ from tabsight.llm.tokens import default_vocabulary, encoder
 KEYS = ("source", "lang", "tokenizer")
 SUMS = ("documents", "tokens", "chars", "distinct_documents", "distinct_tokens", "distinct_chars")
 _STORED = f"source string, lang string, tokenizer string, {', '.join(f'{c} long' for c in SUMS)}, batch string, attempt string"
+_COMMITTED = "batch string, attempt string"
 
 
 def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
@@ -68,31 +69,38 @@ def firsts_marked(counts: DataFrame) -> DataFrame:
     return revised(before, before.withColumn("first", F.lit(True)))
 
 
-def _batches(spark: SparkSession, folder: str) -> DataFrame:
+def _read(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     try:
-        return spark.read.schema(_STORED).parquet(folder)
+        return spark.read.schema(schema).parquet(folder)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], _STORED)
+        return spark.createDataFrame([], schema)
 
 
 def commit(folder: str, batch: str, changes: DataFrame) -> None:
     """Add a batch of signed changes to the totals in ``folder``; nothing happens if the batch is there already.
 
-    Every attempt writes a folder of its own, which appears when it is complete, and
-    one attempt of a batch is read.  Changes that cancel out leave no row.
+    Every attempt writes its sums to a folder of its own.  Only when they are
+    complete is it named among the committed ones, by a single file, so an attempt
+    that was cut off never counts.  Changes that cancel out leave no row.
     """
     spark = changes.sparkSession
-    if not _batches(spark, folder).where(F.col("batch") == batch).isEmpty():
+    if not _read(spark, f"{folder}/committed", _COMMITTED).where(F.col("batch") == batch).isEmpty():
         return
     added = {c: F.col("sign") * (F.lit(1) if c == "documents" else F.col(c)) for c in ("documents", "tokens", "chars")}
     added |= {f"distinct_{c}": F.when(F.col("first"), n).otherwise(0) for c, n in added.items()}
-    changes.groupBy(*KEYS).agg(*[F.sum(added[c]).cast("long").alias(c) for c in SUMS]).write.parquet(f"{folder}/batch={batch}/attempt={uuid.uuid4().hex}")
+    attempt = uuid.uuid4().hex
+    changes.groupBy(*KEYS).agg(*[F.sum(added[c]).cast("long").alias(c) for c in SUMS]).write.parquet(
+        f"{folder}/sums/batch={batch}/attempt={attempt}")
+    spark.createDataFrame([(batch, attempt)], _COMMITTED).coalesce(1).write.mode("append").parquet(f"{folder}/committed")
 
 
 def totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents, tokens and characters by source, language and tokenizer, of all documents and of distinct texts."""
-    first = F.min("attempt").over(Window.partitionBy("batch"))
-    added = _batches(spark, folder).withColumn("first", first).where("attempt = first")
+    """Documents, tokens and characters by source, language and tokenizer, of all documents and of distinct texts.
+
+    Of a batch that two writers committed at once, one attempt counts.
+    """
+    counted = _read(spark, f"{folder}/committed", _COMMITTED).groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    added = _read(spark, f"{folder}/sums", _STORED).join(counted, ["batch", "attempt"], "left_semi")
     return added.groupBy(*KEYS).agg(*[F.sum(c).alias(c) for c in SUMS]).where("documents <> 0 or tokens <> 0")

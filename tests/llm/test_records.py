@@ -28,6 +28,15 @@ def test_layouts_become_turns_and_read_back(spark):
     assert [r["loss"] for r in out] == [tricky, "o", "", tricky, "", "", ""]
 
 
+def test_records_with_gaps_extra_fields_and_broken_characters(spark):
+    records = ['{"id": 7, "messages": [{"role": "user", "name": "n", "content": "a"}, {"role": "assistant"}]}',
+               '{"prompt": "x\\ud800y", "response": "\\ud83d\\ude00"}', '{"messages": [{"role": "user", "content": "a"}, "b"]}', '["a"]', "3"]
+    out = format_conversations(spark.createDataFrame(list(enumerate(records)), "i int, record string")).select(
+        "formatted", "loss", read_turns("formatted").alias("read"), "i").orderBy("i").collect()
+    assert [[tuple(t) for t in r["read"]] for r in out[:2]] == [[("user", "a"), ("assistant", "")], [("user", "x\ufffdy"), ("assistant", "\U0001f600")]]
+    assert all(r["formatted"] is None and r["loss"] is None for r in out[2:])
+
+
 def test_turn_rows_are_ordered_and_keep_nulls(spark):
     rows = spark.createDataFrame([(1, 1, "assistant", None), (1, 0, "us\ner\\", "x"), (1, 1, "assistant", None), (None, 0, None, "y")],
                                  "conv_id long, turn long, role string, text string")

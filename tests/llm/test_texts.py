@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from tabsight.llm.decontaminate import contamination, remove_passages
 from tabsight.llm.hidden_markov import score_texts
-from tabsight.llm.language import fit_language, identify
+from tabsight.llm.language import even_shares, fit_language, identify
 from tabsight.llm.line_dedup import create_index, delete_documents, drop_shared_lines, insert_documents
 from tabsight.llm.minmax_dedup import near_duplicates
 from tabsight.llm.packing import best_fit, complete_bins, fewest_sequences, pack, sequences, token_pieces
@@ -183,3 +183,29 @@ def test_long_runs_of_white_space_are_encoded_piece_by_piece():
     whole = Tokenizer.from_file(default_vocabulary().replace(".tiktoken", ".json"))
     for text in ("a" + " " * 1_000_000 + "b", "\t" * 1_000_000, "\n" * 1_000_000 + "1", "w" + " \n\t\r　" * 30_000 + " x", "q" + "\x1f" * 20_000 + " r"):
         assert encode(text).tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
+def test_a_batch_cut_off_while_it_was_written_counts_once_it_is_complete(spark, tmp_path):
+    counts, folder = count_tokens(spark.createDataFrame([(i, f"text {i}", "web", "en") for i in range(9)], "doc_id long, text string, source string, lang string")), str(tmp_path)
+    commit(folder, "first", inserted(counts))
+    whole = totals(spark, folder).first()
+    spark.read.parquet(f"{folder}/sums/batch=first").drop("attempt").write.parquet(f"{folder}/sums/batch=second/attempt=0")  # never finished
+    assert totals(spark, folder).first() == whole
+    commit(folder, "second", inserted(counts))
+    assert totals(spark, folder).first()["documents"] == 18
+
+
+def test_without_labels_classifiers_have_a_defined_answer(spark):
+    rows = spark.createDataFrame([(1, "some words", None), (2, None, None)], "doc_id long, text string, lang string")
+    labels = spark.createDataFrame([], "doc_id long, label int")
+    assert [r[0] for r in rows.select(quality_score(fit_quality(rows, labels))).collect()] == [0.5, 0.5]
+    assert {(r["lang_pred"], r["lang_score"], r["lang_accepted"]) for r in identify(rows, fit_language(rows)).collect()} == {("und", 0.0, False)}
+
+
+def test_a_rare_language_is_learnt(spark):
+    assert even_shares({"a": 1_000, "b": 10, "c": 500}, 210) == {"b": 1.0, "c": 0.2, "a": 0.1}
+    # Made-up languages that differ in their words.
+    rows = spark.createDataFrame([(i, "zyx wvu tsr " * 5 if i % 200 == 0 else "abc def ghi " * 5, "rare" if i % 200 == 0 else "common")
+                                  for i in range(4_000)], "doc_id long, text string, lang string")
+    found = identify(rows, fit_language(rows, max_labelled=60))
+    assert found.where("lang_pred <> lang").isEmpty()
