@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from tabsight.operators import whatif as W
@@ -12,7 +13,7 @@ from tabsight.operators.drift import split_halves
 from tabsight.operators.evaluate import auc_by_group, r2_by_group
 from tabsight.operators.features import FeatureSpec, Preparation
 from tabsight.operators.folds import assign_folds
-from tabsight.operators.models import LABEL, fit_logistic, fit_ridge, labelled
+from tabsight.operators.models import LABEL, classification_candidates, fit_candidate, fit_logistic, fit_ridge, labelled
 from tabsight.operators.ordered import row_numbers
 from tabsight.operators.quantiles import _by_sorting, exact_quantiles
 
@@ -180,3 +181,12 @@ def test_large_dictionaries_are_joined_with_the_same_codes(spark, monkeypatch):
     assert a == b
     unseen = spark.createDataFrame([(1, 50.0, 3.0, "Gold", "Y")], "k bigint, x1 double, x2 double, plan string, flag string")
     assert joined.transform(unseen).select("features_array").first()[0][-1] == -1.0
+
+
+def test_forest_scores_rows_in_a_session_with_observations(spark):
+    session, seen = spark.newSession(), Observation()
+    df = session.range(60).select("id", (F.col("id") % 7).alias("x"), (F.col("id") % 2).cast("double").alias(LABEL))
+    df.observe(seen, F.count("id").alias("n")).collect()
+    assert seen.get["n"] == 60
+    forest = next(c for c in classification_candidates(trees=2) if c.name == "random_forest")
+    assert fit_candidate(forest, df, FeatureSpec(numeric=("x",))).predict(df).where("__score between 0 and 1").count() == 60
