@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabsight.llm.tables import stored
@@ -16,11 +16,14 @@ BLOCK_MEMBERS = 1_000
 
 
 def _links(df: DataFrame) -> tuple[DataFrame, tuple[int, int]]:
-    """``df`` (a, b) stored, with the number and the sum of hashes of its rows as seen while writing."""
-    seen = Observation()
+    """``df`` (a, b) stored, with the number and the sum of hashes of its rows.
+
+    They are counted from the stored rows: an observation would stay with the session,
+    and Spark couldn't send its fitted forests to executors any more.
+    """
+    kept = stored(df, "links")
     hashes = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))
-    kept = stored(df.observe(seen, F.count(F.lit(1)).alias("n"), hashes.alias("hashes")), "links")
-    return kept, (seen.get["n"], seen.get["hashes"])
+    return kept, tuple(kept.agg(F.count(F.lit(1)), hashes).first())
 
 
 def connected_components(links: DataFrame) -> DataFrame:
