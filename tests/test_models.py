@@ -13,7 +13,7 @@ from tabsight.operators.drift import split_halves
 from tabsight.operators.evaluate import auc_by_group, r2_by_group
 from tabsight.operators.features import FeatureSpec, Preparation
 from tabsight.operators.folds import assign_folds
-from tabsight.operators.models import LABEL, classification_candidates, fit_candidate, fit_logistic, fit_ridge, labelled
+from tabsight.operators.models import LABEL, classification_candidates, fit_candidate, fit_logistic, fit_ridge, labelled, out_of_fold
 from tabsight.operators.ordered import row_numbers
 from tabsight.operators.quantiles import _by_sorting, exact_quantiles
 
@@ -190,3 +190,13 @@ def test_forest_scores_rows_in_a_session_with_observations(spark):
     assert seen.get["n"] == 60
     forest = next(c for c in classification_candidates(trees=2) if c.name == "random_forest")
     assert fit_candidate(forest, df, FeatureSpec(numeric=("x",))).predict(df).where("__score between 0 and 1").count() == 60
+
+
+def test_each_fold_is_prepared_once_for_all_candidates(spark, monkeypatch):
+    fitted, fit = [], Preparation._fit
+    monkeypatch.setattr(Preparation, "_fit", lambda self, rows: fitted.append(1) or fit(self, rows))
+    folded = assign_folds(labelled(_synthetic(spark, 120), "y"), ["k"], k=2, seed=1, stratify_by=LABEL).cache()
+    scored, status = out_of_fold(folded, SPEC, classification_candidates(trees=2, rounds=2), k=2)
+    assert len(fitted) == 2 and not any(s["error"] for s in status)
+    assert {r["candidate"]: r["count"] for r in scored.groupBy("candidate").count().collect()} == dict.fromkeys(
+        ["logistic_regression", "random_forest", "gradient_boosting"], 120)
