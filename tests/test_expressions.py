@@ -8,7 +8,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from tabsight.functions.coerce import parse_number, parse_timestamp, yes_no
+from tabsight.functions.coerce import parse_number, parse_timestamp, strip_ws, yes_no
 from tabsight.functions.stats import t_two_sided_p, welch
 from tabsight.operators.profile import numeric_summary, iqr_outliers
 
@@ -62,6 +62,14 @@ def test_parse_timestamp_layouts_and_calendar(spark):
     assert got[6:] == [None] * 8
 
 
+def test_trimming_cuts_white_space_without_matching_patterns(spark):
+    df = spark.createDataFrame([("\t\x0b 2024-02-29 23:59:08\r\n\f",), ("\u00a0x ",), (" \n",), (None,)], "v string")
+    found = df.select(strip_ws("v").alias("v"), parse_timestamp("v").alias("t"))
+    assert [tuple(r) for r in found.collect()] == [
+        ("2024-02-29 23:59:08", dt.datetime(2024, 2, 29, 23, 59, 8)), ("\u00a0x", None), ("", None), (None, None)]
+    assert "regexp_replace" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_yes_no_tokens(spark):
     df = spark.createDataFrame([(v,) for v in ["Yes", " no", "Y", "0", "TRUE", "false ", "maybe", None]], "v string")
     assert [r[0] for r in df.select(yes_no("v")).collect()] == [1.0, 0.0, 1.0, 0.0, 1.0, 0.0, None, None]
