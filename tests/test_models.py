@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
+from tabsight.operators import ordered
 from tabsight.operators import whatif as W
 from tabsight.operators.drift import split_halves
 from tabsight.operators.evaluate import auc_by_group, r2_by_group
@@ -200,3 +201,13 @@ def test_each_fold_is_prepared_once_for_all_candidates(spark, monkeypatch):
     assert len(fitted) == 2 and not any(s["error"] for s in status)
     assert {r["candidate"]: r["count"] for r in scored.groupBy("candidate").count().collect()} == dict.fromkeys(
         ["logistic_regression", "random_forest", "gradient_boosting"], 120)
+
+
+def test_numbering_leaves_the_rows_of_a_large_table_in_place(spark, monkeypatch):
+    rows = spark.range(500).select("id", (F.col("id") % 3).alias("g"))
+    usual = row_numbers(rows, ["id"], ["g"])
+    monkeypatch.setattr(ordered, "ROWS_IN_PLACE", 100)
+    placed = row_numbers(rows, ["id"], ["g"])
+    assert sorted(placed.collect()) == sorted(usual.collect())
+    assert "BroadcastHashJoin" in placed._jdf.queryExecution().executedPlan().toString()
+    assert placed.where("row_number <> floor(id / 3) + 1").isEmpty()
