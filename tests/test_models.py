@@ -8,13 +8,13 @@ import pytest
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
-from tabsight.operators import ordered
+from tabsight.operators import models, ordered
 from tabsight.operators import whatif as W
 from tabsight.operators.drift import split_halves
 from tabsight.operators.evaluate import auc_by_group, r2_by_group
 from tabsight.operators.features import FeatureSpec, Preparation
 from tabsight.operators.folds import assign_folds
-from tabsight.operators.models import LABEL, classification_candidates, fit_candidate, fit_logistic, fit_ridge, labelled, out_of_fold
+from tabsight.operators.models import LABEL, classification_candidates, fit_candidate, fit_logistic, fit_ridge, labelled, out_of_fold, training_frame
 from tabsight.operators.ordered import row_numbers
 from tabsight.operators.quantiles import _by_sorting, exact_quantiles
 
@@ -203,6 +203,15 @@ def test_each_fold_is_prepared_once_for_all_candidates(spark, monkeypatch):
         ["logistic_regression", "random_forest", "gradient_boosting"], 120)
 
 
+def test_large_training_tables_get_more_and_smaller_tasks(spark, monkeypatch):
+    monkeypatch.setattr(models, "ROWS_PER_TRAINING_PARTITION", 100)
+    rows = spark.range(1_000, numPartitions=2).select(F.col("id").cast("double").alias(LABEL))
+    shaped, n, _ = training_frame(rows)
+    sizes = [r[0] for r in shaped.groupBy(F.spark_partition_id()).count().select("count").collect()]
+    assert n == sum(sizes) == 1_000 and len(sizes) == 10 and max(sizes) <= 150
+    shaped.unpersist()
+
+
 def test_numbering_leaves_the_rows_of_a_large_table_in_place(spark, monkeypatch):
     rows = spark.range(500).select("id", (F.col("id") % 3).alias("g"))
     usual = row_numbers(rows, ["id"], ["g"])
