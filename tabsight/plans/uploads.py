upload_intake: uploaded lines are parsed twice in all, not again for each table layout

Symptom: Every layout of typed tables, the quarantine table and the summary each parsed all uploaded lines from the start, so the work grew with the number of layouts.
Evidence: For 156,646 lines in 800 uploads the job read 11,124,318 rows, used 78 s of CPU, shuffled 70 MB, and its largest task held 133 MB.
Fix: Column types come from one pass; a second one stores the parsed lines by layout, and typed tables, quarantine and summary read what they need from there. Headers are read once and their size is known before lines are joined to them, and the column roles are kept for both of their uses.
Effect: at 1 GB of input CPU 1983 -> 1625 s, shuffle 0.92 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 4.03 -> 0.67 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 158 -> 577 MB; at 6 GB of input CPU 6467 -> 3924 s, shuffle 5.13 -> 2.31 GB, spill 0.96 -> 0.00 GB, read 24.04 -> 4.03 GB, longest task 28 -> 30 s, peak JVM execution memory of a task 1984 -> 269 MB; with hot keys, at 1 GB of input CPU 1856 -> 1409 s, shuffle 0.92 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 4.08 -> 0.68 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 158 -> 577 MB.

@@ -79,9 +79,12 @@ def upload_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.round(F.col("n_unique") / F.greatest(F.col("count") - F.col("missing"), F.lit(1)), 4).alias("unique_ratio"))
 
 
-def upload_summary(cells: DataFrame) -> DataFrame:
-    """A column summary per upload, in the shape :func:`tabsight.operators.roles.assign_roles` reads."""
-    types = C.column_types(cells).select("upload_id", "col_ordinal", "spark_type")
+def upload_summary(cells: DataFrame, types: DataFrame | None = None) -> DataFrame:
+    """A column summary per upload, in the shape :func:`tabsight.operators.roles.assign_roles` reads.
+
+    ``types`` are the column types of the cells, where a job has them already.
+    """
+    types = (C.column_types(cells) if types is None else types).select("upload_id", "col_ordinal", "spark_type")
     typed = cells.join(types, ["upload_id", "col_ordinal"]).withColumn("tv", C.typed_value(F.col("value"), F.col("spark_type")))
     freq = typed.groupBy("upload_id", "col_ordinal", "col_name", "spark_type", "tv").agg(F.count(F.lit(1)).alias("n"))
     present = F.col("tv").isNotNull()
@@ -168,33 +171,20 @@ def upload_intake(spark: SparkSession, tables_dir: str, parallelism: int = 4) ->
     Uploads with the same header names and inferred types are written by one
     job into ``tables/layout=<layout>/attempt=<run>/upload_id=<id>`` (one typed
     table per upload).  ``manifest`` names the table of every finished upload,
-    ``quarantine/run=<run>`` holds the bad lines and ``summary/run=<run>`` this
-    summary, all under one folder per input.  Uploads already in the manifest
-    are not written again, and nothing written by an earlier run is removed:
-    an interrupted write leaves an attempt that the manifest never names.
+    ``lines/run=<run>`` holds the parsed lines, ``quarantine/run=<run>`` the bad
+    ones and ``summary/run=<run>`` this summary, all under one folder per input.
+    Uploads already in the manifest are not written again, and nothing written
+    by an earlier run is removed: an interrupted write leaves an attempt that
+    the manifest never names.
     """
     run = uuid.uuid4().hex[:12]
     root = job_dir(spark, "upload_intake", os.path.abspath(tables_dir))
     parts = parsed_uploads(spark, tables_dir)
+    first_lines = parts["first_lines"].cache()
+    first_lines.count()  # with their size known, few headers are sent to the lines instead of shuffling the lines
     headers = parts["headers"].cache()
-    good = parts["good"]
-    cells = C.cells(good, headers)
-    types = C.column_types(cells).cache()
-    roles = R.assign_roles(upload_summary(cells))
-    tasks = R.suggest_task(roles, UPLOAD, fallback=False)
+    types = C.column_types(C.cells(parts["good"], headers)).cache()
 
-    counts = good.groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    bad_counts = parts["bad"].groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_bad_lines"))
-    summary = (
-        headers.select("upload_id", "file_name", F.col("n_columns").cast("int").alias("n_columns"))
-        .join(counts, "upload_id", "left").join(bad_counts, "upload_id", "left").join(tasks, "upload_id", "left")
-        .select("upload_id", "file_name", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"), "n_columns",
-                F.coalesce("n_bad_lines", F.lit(0)).cast("bigint").alias("n_bad_lines"),
-                F.col("target").alias("target_column"), F.coalesce("problem_type", F.lit("unknown")).alias("problem_type"),
-                F.coalesce("confidence", F.lit(0.0)).alias("confidence"))
-    )
-
-    manifest = f"{root}/manifest"
     # Each upload's layout (header names and inferred types, in order) as one
     # value; only the distinct layouts reach the driver, never per-upload rows.
     layouts = (
@@ -204,17 +194,24 @@ def upload_intake(spark: SparkSession, tables_dir: str, parallelism: int = 4) ->
         .agg(F.sort_array(F.collect_list(F.struct("pos", "col_name", F.coalesce("stored_type", F.lit("string")).alias("t"))))
              .alias("cols"))
         .withColumn("layout", F.sha1(F.to_json("cols")).substr(1, 12))
-    )
+    ).cache()
+    manifest = f"{root}/manifest"
     pending = layouts.join(_written(spark, manifest), "upload_id", "left_anti").cache()
     distinct_layouts = {r["layout"]: [(c["col_name"], c["t"]) for c in r["cols"]]
                         for r in pending.dropDuplicates(["layout"]).select("layout", "cols").collect()}
 
+    # Stored by layout, so that the typed tables of a layout read no other lines.
+    data = parts["data"].join(layouts.select("upload_id", "layout"), "upload_id", "left")
+    data.write.mode("errorifexists").partitionBy("ok", "layout").parquet(f"{root}/lines/run={run}")
+    data = spark.read.schema(data.schema).parquet(f"{root}/lines/run={run}")
+    good, bad = C.good_and_bad(data)
+
     def write_layout(item: tuple[str, list[tuple[str, str]]]) -> None:
         tag, columns = item
         names = unique_names([n for n, _ in columns])
         path = f"{root}/tables/layout={tag}/attempt={run}"
         members = pending.where(F.col("layout") == tag).select("upload_id")
-        rows = good.join(members, "upload_id", "left_semi")
+        rows = C.good_and_bad(data.where(F.col("layout") == tag))[0].join(members, "upload_id", "left_semi")
         typed = rows.select("upload_id", "line_no", *[
             C.typed_column(C.missing_to_null(F.col("fields")[i]), kind).alias(name)
             for i, (name, (_, kind)) in enumerate(zip(names, columns))])
@@ -225,10 +222,21 @@ def upload_intake(spark: SparkSession, tables_dir: str, parallelism: int = 4) ->
     # One job per distinct layout, not per upload.
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         list(pool.map(write_layout, distinct_layouts.items()))
-    pending.unpersist()
-    parts["bad"].write.mode("errorifexists").parquet(f"{root}/quarantine/run={run}")
+    bad.write.mode("errorifexists").parquet(f"{root}/quarantine/run={run}")
+
+    roles = R.assign_roles(upload_summary(C.cells(good, headers), types)).cache()  # read for the scores and for the tables
+    tasks = R.suggest_task(roles, UPLOAD, fallback=False)
+    counts = good.groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    bad_counts = bad.groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_bad_lines"))
+    summary = (
+        headers.select("upload_id", "file_name", F.col("n_columns").cast("int").alias("n_columns"))
+        .join(counts, "upload_id", "left").join(bad_counts, "upload_id", "left").join(tasks, "upload_id", "left")
+        .select("upload_id", "file_name", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"), "n_columns",
+                F.coalesce("n_bad_lines", F.lit(0)).cast("bigint").alias("n_bad_lines"),
+                F.col("target").alias("target_column"), F.coalesce("problem_type", F.lit("unknown")).alias("problem_type"),
+                F.coalesce("confidence", F.lit(0.0)).alias("confidence"))
+    )
     summary.write.mode("errorifexists").parquet(f"{root}/summary/run={run}")
-    headers.unpersist()
-    types.unpersist()
+    for kept in (roles, pending, layouts, types, headers, first_lines):
+        kept.unpersist()
     return spark.read.parquet(f"{root}/summary/run={run}").orderBy("upload_id")
-

@@ -53,6 +53,9 @@ def parse_uploads(lines: DataFrame) -> dict[str, DataFrame]:
     Returns ``headers`` (upload_id, file_name, names array, n_columns),
     ``good`` (upload_id, line_no, fields) for data lines with the header's field
     count, and ``bad`` (upload_id, line_no, n_fields, n_columns) for the rest.
+    A job that reads lines more than once can store ``data``, which holds both,
+    and divide it by :func:`good_and_bad`.  ``first_lines`` are the headers as
+    ``data`` joins them: an upload whose first line comes twice has two.
     """
     parsed = lines.select("upload_id", "file_name", "line_no", split_fields(F.col("line")).alias("fields"))
     headers = parsed.where(F.col("line_no") == 1).select(
@@ -60,11 +63,16 @@ def parse_uploads(lines: DataFrame) -> dict[str, DataFrame]:
         F.transform("fields", lambda f: strip_ws(f)).alias("names"),
         F.size("fields").alias("n_columns"))
     data = parsed.where(F.col("line_no") > 1).select("upload_id", "line_no", "fields").join(
-        headers.select("upload_id", "n_columns"), "upload_id")
-    ok = F.size("fields") == F.col("n_columns")
-    good = data.where(ok).select("upload_id", "line_no", "fields")
-    bad = data.where(~ok).select("upload_id", "line_no", F.size("fields").alias("n_fields"), "n_columns")
-    return {"headers": headers, "good": good, "bad": bad}
+        headers.select("upload_id", "n_columns"), "upload_id").withColumn("ok", F.size("fields") == F.col("n_columns"))
+    good, bad = good_and_bad(data)
+    return {"headers": headers, "good": good, "bad": bad, "data": data, "first_lines": headers}
+
+
+def good_and_bad(data: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``good`` and the ``bad`` lines among the ``data`` of :func:`parse_uploads`."""
+    good = data.where("ok").select("upload_id", "line_no", "fields")
+    bad = data.where("not ok").select("upload_id", "line_no", F.size("fields").alias("n_fields"), "n_columns")
+    return good, bad
 
 
 def cells(good: DataFrame, headers: DataFrame) -> DataFrame:

@@ -96,6 +96,46 @@ def test_intake_writes_typed_tables_once(spark, tmp_path):
     assert len(spark.read.parquet(f"{root}/manifest/*").collect()) == 3
 
 
+def test_intake_reads_the_uploaded_lines_for_one_table_only(spark, tmp_path, monkeypatch):
+    from pyspark.sql import DataFrameWriter
+
+    from tabsight.plans.uploads import upload_intake
+
+    folder = str(tmp_path / "tables")
+    _lines(spark, [("a.csv", FILE_A), ("b.csv", FILE_B), ("c.csv", ["k,v", "x,1"])]).write.parquet(f"{folder}/upload_lines.parquet")
+    write, written = DataFrameWriter.parquet, []
+
+    def noted(self, path, *args, **kwargs):
+        written.append((path, any("upload_lines.parquet" in f for f in self._df.inputFiles())))
+        return write(self, path, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noted)
+    upload_intake(spark, folder)
+    assert len([path for path, _ in written if "/tables/layout=" in path]) == 3
+    assert len([path for path, from_lines in written if from_lines]) == 1
+
+
+def test_intake_of_repeated_empty_and_missing_lines(spark, tmp_path):
+    from tabsight.plans.uploads import upload_intake
+    from tabsight.session import job_dir
+
+    folder = str(tmp_path / "tables")
+    # Invented files: a header that comes twice, a missing line, a missing header, a header alone, and lines without one.
+    rows = [(1, 1, "k,v"), (1, 1, "k,v"), (1, 2, "x,1"), (1, 3, "y,2"), (1, 3, "y,2"), (1, 4, None), (1, 5, "z"), (1, None, "w,3"),
+            (2, 1, None), (2, 2, "x,1"), (3, 1, "k,v"), (4, 2, "x,1"), (5, 1, "a"), (5, 2, ""), (5, 3, "1,2")]
+    lines = spark.createDataFrame(rows, "upload_id bigint, line_no int, line string").selectExpr(
+        "upload_id", "concat(upload_id, '.csv') file_name", "timestamp'2025-01-01' uploaded_at", "line_no", "line")
+    lines.write.parquet(f"{folder}/upload_lines.parquet")
+    got = [tuple(r)[:5] for r in upload_intake(spark, folder).collect()]
+    assert got == [(1, "1.csv", 6, 2, 2), (2, "2.csv", 0, None, 0), (3, "3.csv", 0, 2, 0), (5, "5.csv", 1, 1, 1)]
+    root = job_dir(spark, "upload_intake", folder)
+    tables = {r["upload_id"]: r["path"] for r in spark.read.parquet(f"{root}/manifest/*").collect()}
+    assert sorted(tables) == [1, 3, 5]
+    assert sorted(map(tuple, spark.read.parquet(tables[1]).collect())) == [(2, "x", 1)] * 2 + [(3, "y", 2)] * 4
+    quarantine = spark.read.parquet(f"{root}/quarantine/*").orderBy("upload_id").collect()
+    assert [tuple(r) for r in quarantine] == [(1, 5, 1, 2)] * 2 + [(5, 3, 2, 1)]
+
+
 def test_wide_quoted_lines_are_split(spark):
     wide = ",".join(f'"{i}, ""x"""' for i in range(5_000))
     lines = ["", ",", 'a,"b,c",', 'a"b,c"d,e', 'a,"open,b', '"",x', wide]
