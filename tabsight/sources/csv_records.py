multiline_csv_intake: lines of a CSV file are put in order in small pieces

Symptom: Reading a CSV file with line breaks inside quotes spilled to disk, because one task sorted all lines of a file block, each with the long path of its file, and did so again for every later step.
Evidence: For 355,250 records in 5.4 million lines the job spilled 228 MB, shuffled 396 MB, used 70 s of CPU, and its largest task held 436 MB.
Fix: Quotes are counted for pieces of up to 16,384 lines, so a task sorts some pieces instead of whole blocks, and lines carry a number instead of the path. Joined records are stored once; only those at the borders of pieces are shuffled again.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1629 -> 718 s, shuffle 4.05 -> 0.91 GB, spill 8.30 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 974 -> 101 MB; at 6 GB of input CPU 8007 -> 3039 s, shuffle 24.25 -> 5.43 GB, spill 53.04 -> 5.26 GB, read 4.83 -> 4.83 GB, longest task 165 -> 176 s, peak JVM execution memory of a task 3188 -> 941 MB; with hot keys, at 1 GB of input CPU 1573 -> 782 s, shuffle 4.05 -> 0.91 GB, spill 8.30 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 974 -> 101 MB.

@@ -1,8 +1,8 @@
 """CSV files whose quoted fields hold line breaks, read by many tasks at once.
 
 A line alone can't tell whether it starts inside quotes; that depends on how many
-quotes come before it in the file.  So every block of a file counts its quotes,
-the counts are added up over the blocks, and each block then knows how it begins.
+quotes come before it in the file.  So every piece of a file counts its quotes,
+the counts are added up over the pieces, and each piece then knows how it begins.
 Lines that belong to one record are joined before the record is split into fields.
 """
 
@@ -16,35 +16,50 @@ from tabsight.functions.coerce import strip_ws
 from tabsight.session import ensure_checkpointing
 from tabsight.sources.csv_lines import missing_to_null, split_fields, typed_column
 
+#: A piece of a file has up to two to the power of this lines.
+PIECE_BITS = 14
+#: Where a file set has more pieces, what is known of each piece isn't sent to all tasks.
+PIECES_SENT = 100_000
+
 
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
     """(file, record_no, record, n_lines): the records of all files below ``path``, the header being number 1.
 
     A record ends at a line feed outside quotes.  An open quote runs to the end of its file.
-    A block (``spark.sql.files.maxPartitionBytes``) is put in order in one task; files of any size have many.
+    Lines are put in order piece by piece, so a task holds some pieces and not a whole block of a file.
     """
     ensure_checkpointing(spark)
     lines = spark.read.option("lineSep", "\n").text(path).select(
         F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
-        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line")).withColumn(
-        "quotes", F.length("line") - F.length(F.replace("line", F.lit('"'))))
+        F.monotonically_increasing_id().alias("at"), F.col("value").alias("line")).withColumns({
+            "piece": F.shiftright("at", PIECE_BITS), "quotes": F.length("line") - F.length(F.replace("line", F.lit('"')))})
     lines = lines.checkpoint()  # fixes the lines' order within their block
 
-    before_line = Window.partitionBy("file", "block").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
-    before_block = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)  # one row per block
+    before_piece = Window.partitionBy("file").orderBy("block", "piece").rowsBetween(Window.unboundedPreceding, -1)  # one row per piece
+    before_line = Window.partitionBy("id").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     up_to_line = before_line.rowsBetween(Window.unboundedPreceding, 0)
     none = F.lit(0).cast("long")
-    quotes = lines.groupBy("file", "block").agg(F.sum("quotes").alias("n")).select(
-        "file", "block", F.coalesce(F.sum("n").over(before_block), none).alias("quotes_before"))
+    pieces = lines.groupBy("file", "block", "piece").agg(F.min("at").alias("id"), F.sum("quotes").alias("n")).withColumn(
+        "quotes_before", F.coalesce(F.sum("n").over(before_piece), none)).drop("n").checkpoint()
+    sent = F.broadcast if pieces.count() <= PIECES_SENT else lambda table: table
+
+    # From here on a line carries its piece's id, not the long path of its file.
+    begun = lines.join(sent(pieces), ["file", "block", "piece"]).select("id", "at", "line", "quotes", "quotes_before")
     outside = (F.col("quotes_before") + F.coalesce(F.sum("quotes").over(before_line), none)) % 2 == 0
-    begun = lines.join(quotes, ["file", "block"]).withColumn("starts", outside.cast("long"))
-    numbered = begun.withColumn("own_no", F.sum("starts").over(up_to_line)).drop("quotes", "quotes_before")
-    starts = numbered.groupBy("file", "block").agg(F.sum("starts").alias("n")).select(
-        "file", "block", F.coalesce(F.sum("n").over(before_block), none).alias("records_before"))
-    record_no = F.col("records_before") + F.col("own_no")
-    parts = F.array_sort(F.collect_list(F.struct("block", "at", "line")))
-    return numbered.join(starts, ["file", "block"]).groupBy("file", record_no.alias("record_no")).agg(parts.alias("parts")).select(
-        "file", "record_no", F.array_join(F.col("parts.line"), "\n").alias("record"), F.size("parts").alias("n_lines"))
+    numbered = begun.withColumn("starts", outside.cast("long")).select("id", "at", "line", F.sum("starts").over(up_to_line).alias("own_no"))
+    in_order = F.array_sort(F.collect_list(F.struct("at", "line")))
+    parts = numbered.groupBy("id", "own_no").agg(in_order.alias("lines")).select(
+        "id", "own_no", F.array_join("lines.line", "\n").alias("record"), F.size("lines").alias("n_lines")).checkpoint()
+
+    starts = parts.groupBy("id").agg(F.max("own_no").alias("n"))
+    places = pieces.join(starts, "id").withColumn("records_before", F.coalesce(F.sum("n").over(before_piece), none)).checkpoint()
+    placed = parts.join(sent(places), "id").withColumn("record_no", F.col("records_before") + F.col("own_no"))
+    columns = ["file", "record_no", "record", "n_lines"]
+    # Only a piece's first and last record can have lines in other pieces.
+    within = (F.col("own_no") > 0) & (F.col("own_no") < F.col("n"))
+    cut = placed.where(~within).groupBy("file", "record_no").agg(
+        F.array_sort(F.collect_list(F.struct("block", "piece", "record"))).alias("parts"), F.sum("n_lines").cast("int").alias("n_lines"))
+    return placed.where(within).select(columns).unionByName(cut.withColumn("record", F.array_join("parts.record", "\n")).select(columns))
 
 
 def typed_records(records: DataFrame, schema: StructType) -> DataFrame:
