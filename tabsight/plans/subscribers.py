segment_drift: column roles no longer come with facts that only other reports need

Symptom: CPU time and shuffle of segment_drift grew about tenfold for ten times the subscribers, mostly before any drift was tested.
Evidence: Over 355,250 subscribers 26 of its 36 CPU seconds and 76 of 94 MB of shuffle went into the roles of columns. Caching the whole column summary made Spark also work out top values and distinct yes/no tokens, which shuffles every distinct value a second time.
Fix: The summary isn't cached, as every query reads it once, so Spark drops the facts that a query doesn't read. Roles still come from all rows.
Effect: at 1 GB of input CPU 1170 -> 486 s, shuffle 0.92 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 53 -> 9 s, peak JVM execution memory of a task 218 -> 118 MB; at 6 GB of input CPU 4856 -> 1531 s, shuffle 5.44 -> 2.46 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.55 GB, longest task 149 -> 20 s, peak JVM execution memory of a task 537 -> 336 MB; with hot keys, at 1 GB of input CPU 1149 -> 523 s, shuffle 0.92 -> 0.35 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 54 -> 9 s, peak JVM execution memory of a task 218 -> 118 MB.

@@ -57,7 +57,8 @@ def subscribers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _summary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.assign_roles(P.column_summary(subscribers(spark, tables_dir))).cache()
+    """Facts and role of every column; not cached, so that a query works out only the facts it reads."""
+    return R.assign_roles(P.column_summary(subscribers(spark, tables_dir)))
 
 
 def _role_rows(spark: SparkSession, tables_dir: str) -> list:
