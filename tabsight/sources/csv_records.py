multiline_csv_intake: the number of ordering tasks follows the size of the files

Symptom: With ten times more records the job spilled to disk again, as Spark joined small shuffle partitions into large ones by their compressed size.
Evidence: Over 3,552,500 records on 6 cores it spilled 156 MB, and its largest task held 403 MB.
Fix: The bytes of all lines are summed with the quotes, and lines are dealt out so that a task puts about 32 MB in order, whatever the size of the input.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1629 -> 718 s, shuffle 4.05 -> 0.91 GB, spill 8.30 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 29 -> 28 s, peak JVM execution memory of a task 974 -> 101 MB; at 6 GB of input CPU 8007 -> 3039 s, shuffle 24.25 -> 5.43 GB, spill 53.04 -> 5.26 GB, read 4.83 -> 4.83 GB, longest task 165 -> 176 s, peak JVM execution memory of a task 3188 -> 941 MB; with hot keys, at 1 GB of input CPU 1573 -> 782 s, shuffle 4.05 -> 0.91 GB, spill 8.30 -> 0.00 GB, read 0.81 -> 0.81 GB, longest task 31 -> 28 s, peak JVM execution memory of a task 974 -> 101 MB.

@@ -20,6 +20,8 @@ from tabsight.sources.csv_lines import missing_to_null, split_fields, typed_colu
 PIECE_BITS = 14
 #: Where a file set has more pieces, what is known of each piece isn't sent to all tasks.
 PIECES_SENT = 100_000
+#: Bytes of lines that a task puts in order, and what a line takes besides its text.
+TASK_BYTES, LINE_BYTES = 2**25, 64
 
 
 def csv_records(spark: SparkSession, path: str) -> DataFrame:
@@ -39,12 +41,15 @@ def csv_records(spark: SparkSession, path: str) -> DataFrame:
     before_line = Window.partitionBy("id").orderBy("at").rowsBetween(Window.unboundedPreceding, -1)
     up_to_line = before_line.rowsBetween(Window.unboundedPreceding, 0)
     none = F.lit(0).cast("long")
-    pieces = lines.groupBy("file", "block", "piece").agg(F.min("at").alias("id"), F.sum("quotes").alias("n")).withColumn(
+    pieces = lines.groupBy("file", "block", "piece").agg(
+        F.min("at").alias("id"), F.sum("quotes").alias("n"), F.sum(F.octet_length("line") + LINE_BYTES).alias("bytes")).withColumn(
         "quotes_before", F.coalesce(F.sum("n").over(before_piece), none)).drop("n").checkpoint()
-    sent = F.broadcast if pieces.count() <= PIECES_SENT else lambda table: table
+    size = pieces.agg(F.count("id").alias("pieces"), F.coalesce(F.sum("bytes"), none).alias("bytes")).first()
+    sent = F.broadcast if size["pieces"] <= PIECES_SENT else lambda table: table
 
     # From here on a line carries its piece's id, not the long path of its file.
     begun = lines.join(sent(pieces), ["file", "block", "piece"]).select("id", "at", "line", "quotes", "quotes_before")
+    begun = begun.repartition(1 + size["bytes"] // TASK_BYTES, "id")
     outside = (F.col("quotes_before") + F.coalesce(F.sum("quotes").over(before_line), none)) % 2 == 0
     numbered = begun.withColumn("starts", outside.cast("long")).select("id", "at", "line", F.sum("starts").over(up_to_line).alias("own_no"))
     in_order = F.array_sort(F.collect_list(F.struct("at", "line")))

@@ -49,11 +49,8 @@ def test_one_block_is_put_in_order_by_several_tasks(spark, tmp_path, monkeypatch
 
     monkeypatch.setattr(module, "PIECE_BITS", 2)
     monkeypatch.setattr(frame, "checkpoint", noted)
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        got = csv_records(spark, str(tmp_path)).orderBy("record_no").collect()
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    monkeypatch.setattr(module, "TASK_BYTES", 1_000)
+    got = csv_records(spark, str(tmp_path)).orderBy("record_no").collect()
     expected = [*records[:-3], "\n".join(records[-3:])]
     assert [(r["record_no"], r["record"], r["n_lines"]) for r in got] == [(i, x, 1 + x.count("\n")) for i, x in enumerate(expected, 1)]
     assert tasks and min(tasks) > 1
